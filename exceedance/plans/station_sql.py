@@ -176,9 +176,9 @@ g AS (
   FROM hours h LEFT JOIN clean c ON h.station_id = c.station_id AND h.ts = c.ts
 ),
 u AS (UNPIVOT (SELECT station_id, ts, """ + ", ".join(f"CASE WHEN {m} IS NULL THEN 1 ELSE 0 END AS {m}" for m in MEASURES) + """ FROM g)
-      ON """ + _M + """ INTO NAME "column" VALUE isnull)
-SELECT station_id, "column", sum(isnull)::BIGINT AS nulls, count(*) AS total, sum(isnull)::DOUBLE / count(*) AS rate
-FROM u GROUP BY station_id, "column""""
+      ON """ + _M + """ INTO NAME "column" VALUE is_missing)
+SELECT station_id, "column", sum(is_missing)::BIGINT AS nulls, count(*) AS total, sum(is_missing)::DOUBLE / count(*) AS rate
+FROM u GROUP BY station_id, "column" """
 
 _BAND = """(SELECT b.{f} FROM aqi_bands b
    WHERE {v} IS NOT NULL AND (b.lower_exclusive IS NULL OR {v} > b.lower_exclusive)
