@@ -55,3 +55,22 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers once per session.
+
+    Python UDFs pickle references to the package's functions, so workers must be
+    able to import it. On a cluster the package is expected to be installed or
+    passed with ``--py-files``; in local mode it is zipped and added here.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or spark.conf.get("exceedance.shipped", "false") == "true":
+        return
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="exceedance-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "exceedance"), "zip", os.path.dirname(pkg), "exceedance")
+    sc.addPyFile(archive)
+    spark.conf.set("exceedance.shipped", "true")
