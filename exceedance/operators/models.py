@@ -11,9 +11,10 @@ sums over the rows:
   ``(d+1) x (d+1)`` Newton system;
 * a second pass evaluates the objective at a ladder of step lengths the same way.
 
-Only parameters leave the executors, and the parameter table is checkpointed to
-the shared folder after each step so the plan stays short and a lost executor
-recomputes one step, not the whole fit.
+Only parameters leave the executors: groups small enough for one task (a
+checked bound) are solved whole there, and for larger groups the per-group
+parameter vectors return to the driver between steps, so the plan never grows
+with the number of steps and a lost executor recomputes one step only.
 
 Losses: logistic, and the hinge reached through Huber-smoothed hinges of
 shrinking width (Chapelle, "Training a support vector machine in the primal",
@@ -37,11 +38,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exceedance.functions.columns import seeded_uniform
-from exceedance.session import checkpoint_root, ship_package
+from exceedance.session import ship_package
 
 GROUP = ["study", "config_id", "seed"]
-STEPS = [1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.015625, 0.0078125, 0.00390625, 0.001953125]
-HINGE_WIDTHS = (1.0, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
+STEPS = [2.0 ** (k / 2.0) for k in range(-120, 9)]
+HINGE_WIDTHS = (1.0, 1e-2, 1e-4, 1e-6)
 
 
 # ---------------------------------------------------------------- weights and the prior
@@ -111,8 +112,8 @@ def _partial_sums(keys: list[str], kind: str, c: float, h: float | None, with_he
                     out = [float(np.sum(s * l)), xt.T @ (s * d1 * y), (xt * (s * d2)[:, None]).T @ xt]
                 else:
                     direction = np.asarray(part["_dir"].iloc[0], dtype=float)
-                    base, slope = xt @ theta, xt @ direction
-                    out = [np.array([np.sum(s * _loss(kind, y * (base + t * slope), h)[0]) for t in STEPS])]
+                    base, slope = y * (xt @ theta), y * (xt @ direction)
+                    out = [np.array([np.sum(s * _loss(kind, base + t * slope, h)[1] * slope) for t in STEPS])]
                 if key in acc:
                     acc[key] = [a + b for a, b in zip(acc[key], out)]
                 else:
@@ -154,18 +155,31 @@ def _newton_direction(keys: list[str], reg: float):
 
 
 def _line_search(keys: list[str], reg: float):
+    """applyInPandas body: the step where the directional derivative, summed over partitions, crosses zero.
+
+    The objective is convex along the direction, so its derivative is increasing;
+    it is known at 0 and at every ladder step, and the step is the root of its
+    linear interpolation inside the first bracket that changes sign.
+    """
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         theta = np.asarray(pdf["_theta"].iloc[0], dtype=float)
         direction = np.asarray(pdf["_dir"].iloc[0], dtype=float)
-        obj0, dec = float(pdf["_obj"].iloc[0]), float(pdf["_dec"].iloc[0])
-        objs = np.sum(_matrix(pdf["_objs"]), axis=0)
+        ridge = np.full(len(theta), reg)
+        ridge[-1] = 0.0
+        loss_slopes = np.sum(_matrix(pdf["_objs"]), axis=0)
+        ts = np.array([0.0, *STEPS])
+        slopes = np.array([float(pdf["_dec"].iloc[0])] +
+                          [ls + float((ridge * (theta + t * direction)) @ direction) for t, ls in zip(STEPS, loss_slopes)])
         chosen = 0.0
-        for t, o in zip(STEPS, objs):
-            cand = theta + t * direction
-            total = o + 0.5 * reg * float(cand[:-1] @ cand[:-1])
-            if total <= obj0 + 1e-4 * t * dec:
-                chosen = t
-                break
+        if slopes[0] < 0:
+            up = np.nonzero(slopes >= 0)[0]
+            if len(up) == 0:
+                chosen = float(ts[-1])
+            else:
+                i = int(up[0])
+                a, b, fa, fb = ts[i - 1], ts[i], slopes[i - 1], slopes[i]
+                chosen = float(a + (b - a) * (-fa) / (fb - fa)) if fb != fa else float(a)
         new = theta + chosen * direction
         scale = max(1.0, float(np.max(np.abs(theta))))
         out = {k: [pdf[k].iloc[0]] for k in keys}
@@ -179,9 +193,32 @@ def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
 
+def _exact_step(xt: np.ndarray, y: np.ndarray, sw: np.ndarray, ridge: np.ndarray, theta: np.ndarray,
+                direction: np.ndarray, kind: str, h: float | None) -> float:
+    """Minimiser of the convex objective along ``direction``, by bisection on its derivative."""
+    base, slope = y * (xt @ theta), y * (xt @ direction)
+
+    def deriv(t):
+        return float(np.sum(sw * _loss(kind, base + t * slope, h)[1] * slope) + (ridge * (theta + t * direction)) @ direction)
+
+    if deriv(0.0) >= 0:
+        return 0.0
+    hi = 1.0
+    while deriv(hi) < 0 and hi < 1e6:
+        hi *= 2.0
+    lo = 0.0
+    for _ in range(80):
+        mid = 0.5 * (lo + hi)
+        if deriv(mid) < 0:
+            lo = mid
+        else:
+            hi = mid
+    return 0.5 * (lo + hi)
+
+
 def _newton_local(x: np.ndarray, y: np.ndarray, s: np.ndarray, kind: str, c: float, reg: float,
-                  max_iter: int = 60, tol: float = 1e-10) -> np.ndarray:
-    """The same Newton iteration as the distributed path, on one group's rows in memory."""
+                  max_iter: int = 100, tol: float = 1e-12) -> np.ndarray:
+    """Newton steps with an exact line search on one group's rows in memory."""
     xt = np.hstack([x, np.ones((len(x), 1))])
     p = xt.shape[1]
     ridge = np.full(p, reg)
@@ -189,26 +226,16 @@ def _newton_local(x: np.ndarray, y: np.ndarray, s: np.ndarray, kind: str, c: flo
     theta = np.zeros(p)
     sw = s * c
     widths = HINGE_WIDTHS if kind == "hinge" else (None,)
-
-    def objective(th, h):
-        return float(np.sum(sw * _loss(kind, y * (xt @ th), h)[0])) + 0.5 * float(th[:-1] @ (ridge[:-1] * th[:-1]))
-
     for h in widths:
         for _ in range(max_iter):
-            l, d1, d2 = _loss(kind, y * (xt @ theta), h)
+            _, d1, d2 = _loss(kind, y * (xt @ theta), h)
             g = xt.T @ (sw * d1 * y) + ridge * theta
-            hess = (xt * (sw * d2)[:, None]).T @ xt + np.diag(ridge) + 1e-10 * np.eye(p)
+            hess = (xt * (sw * d2)[:, None]).T @ xt + np.diag(ridge) + 1e-12 * np.eye(p)
             try:
                 direction = -np.linalg.solve(hess, g)
             except np.linalg.LinAlgError:
                 direction = -np.linalg.lstsq(hess, g, rcond=None)[0]
-            obj0, dec = objective(theta, h), float(g @ direction)
-            chosen = 0.0
-            for t in STEPS:
-                if objective(theta + t * direction, h) <= obj0 + 1e-4 * t * dec:
-                    chosen = t
-                    break
-            step = chosen * direction
+            step = _exact_step(xt, y, sw, ridge, theta, direction, kind, h) * direction
             theta = theta + step
             if float(np.max(np.abs(step))) / max(1.0, float(np.max(np.abs(theta)))) < tol:
                 break
@@ -231,6 +258,15 @@ def _fit_whole_groups(data: DataFrame, keys: list[str], kind: str, c: float, reg
 
 def _fit_distributed(data: DataFrame, keys: list[str], kind: str, c: float, reg: float, max_iter: int,
                      tol: float) -> DataFrame:
+    """Newton steps as grouped sums for groups too large for one task.
+
+    Each step is two jobs: partial gradient and Hessian sums reduced to a Newton
+    direction per group, then the objective ladder reduced to the accepted step.
+    Only the parameter vectors (one per large group, at most d+1 values) return
+    to the driver between steps; they go back out as a small table, so the plan
+    never grows with the number of steps.
+    """
+    spark = data.sparkSession
     key_fields = _key_fields(data, keys)
     arr = T.ArrayType(T.DoubleType())
     partial_schema = T.StructType(key_fields + [T.StructField("_obj", T.DoubleType()), T.StructField("_g", arr),
@@ -239,26 +275,26 @@ def _fit_distributed(data: DataFrame, keys: list[str], kind: str, c: float, reg:
     dir_schema = T.StructType(key_fields + [T.StructField("_theta", arr), T.StructField("_dir", arr),
                                             T.StructField("_obj", T.DoubleType()), T.StructField("_dec", T.DoubleType())])
     step_schema = T.StructType(key_fields + [T.StructField("_theta", arr), T.StructField("_step", T.DoubleType())])
+    params_schema = T.StructType(key_fields + [T.StructField("_theta", arr)])
 
-    params = data.groupBy(*keys).agg(F.max(F.size("_x")).alias("_d")).select(
+    start = data.groupBy(*keys).agg(F.max(F.size("_x")).alias("_d")).select(
         *keys, F.array_repeat(F.lit(0.0), F.col("_d") + 1).alias("_theta"))
-    params = params.checkpoint(eager=True)
+    params_pd = start.toPandas()
     widths = HINGE_WIDTHS if kind == "hinge" else (None,)
     for h in widths:
         for _ in range(max_iter):
-            joined = data.join(params, keys)
-            partial = joined.mapInPandas(_partial_sums(keys, kind, c, h, True), partial_schema)
-            direction = partial.join(params, keys).groupBy(*keys).applyInPandas(_newton_direction(keys, reg), dir_schema)
-            direction = direction.checkpoint(eager=True)
-            trial = data.join(direction.select(*keys, "_theta", "_dir"), keys)
-            objs = trial.mapInPandas(_partial_sums(keys, kind, c, h, False), objs_schema)
-            stepped = objs.join(direction, keys).groupBy(*keys).applyInPandas(_line_search(keys, reg), step_schema)
-            stepped = stepped.checkpoint(eager=True)
-            params = stepped.select(*keys, "_theta")
-            largest = stepped.agg(F.max("_step")).first()[0]
-            if largest is None or largest < tol:
+            params = F.broadcast(spark.createDataFrame(params_pd, params_schema))
+            partial = data.join(params, keys).mapInPandas(_partial_sums(keys, kind, c, h, True), partial_schema)
+            direction_pd = partial.join(params, keys).groupBy(*keys).applyInPandas(
+                _newton_direction(keys, reg), dir_schema).toPandas()
+            direction = F.broadcast(spark.createDataFrame(direction_pd, dir_schema))
+            objs = data.join(direction.select(*keys, "_theta", "_dir"), keys).mapInPandas(
+                _partial_sums(keys, kind, c, h, False), objs_schema)
+            stepped = objs.join(direction, keys).groupBy(*keys).applyInPandas(_line_search(keys, reg), step_schema).toPandas()
+            params_pd = stepped[[*keys, "_theta"]]
+            if stepped.empty or float(stepped["_step"].max()) < tol:
                 break
-    return params
+    return spark.createDataFrame(params_pd, params_schema)
 
 
 def fit_linear(rows: DataFrame, keys: list[str], kind: str = "logistic", c: float = 1.0, reg: float = 1.0,
@@ -284,7 +320,6 @@ def fit_linear(rows: DataFrame, keys: list[str], kind: str = "logistic", c: floa
     whole = _fit_whole_groups(data.join(small, keys, "left_semi"), keys, kind, c, reg)
     if large.isEmpty():
         return whole.withColumnRenamed("_theta", "theta")
-    checkpoint_root(spark)
     big = data.join(large, keys, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     spread = _fit_distributed(big, keys, kind, c, reg, max_iter, tol)
     big.unpersist()
@@ -498,8 +533,8 @@ def knn_scores(train: DataFrame, evals: DataFrame, keys: list[str], x: str = "x"
     vote = neighbours.groupBy(*ek).agg(
         zero.alias("_z"),
         F.sum(F.when(F.col("_dist") == 0, F.col("_lab"))).alias("_zl"),
-        F.sum(F.col("_lab") / F.col("_dist")).alias("_wl"),
-        F.sum(1.0 / F.col("_dist")).alias("_ws"),
+        F.sum(F.try_divide(F.col("_lab").cast("double"), F.col("_dist"))).alias("_wl"),
+        F.sum(F.try_divide(F.lit(1.0), F.col("_dist"))).alias("_ws"),
     )
     score = F.when(F.col("_z") > 0, F.col("_zl").cast("double") / F.col("_z")).otherwise(F.col("_wl") / F.col("_ws"))
     return evals.join(vote.select(*ek, score.alias("score")), ek)
