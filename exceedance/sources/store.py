@@ -30,3 +30,32 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def fingerprint(*parts: str) -> str:
     """Short stable id of the given texts (used to key a store by its inputs)."""
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
+
+
+def write_pointer(spark: SparkSession, folder: str, text: str, stamp: str) -> None:
+    """Add a pointer file named ``stamp`` holding ``text`` under ``folder``, made visible by one rename.
+
+    Readers take the greatest pointer name, so the newest complete pointer wins;
+    nothing is overwritten or deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    final, fs = _fs(spark, f"{folder.rstrip('/')}/{stamp}")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_tmp_{stamp}")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.rename(tmp, final)
+
+
+def latest_pointer(spark: SparkSession, folder: str) -> str:
+    """Text of the greatest pointer under ``folder``."""
+    p, fs = _fs(spark, folder)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if not s.getPath().getName().startswith("_"))
+    if not names:
+        raise FileNotFoundError(f"no pointer under {folder}")
+    q, _ = _fs(spark, f"{folder.rstrip('/')}/{names[-1]}")
+    jio = spark.sparkContext._jvm.java.io
+    reader = jio.BufferedReader(jio.InputStreamReader(fs.open(q)))
+    text = reader.readLine()
+    reader.close()
+    return text
