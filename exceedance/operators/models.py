@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exceedance.functions.columns import seeded_uniform
-from exceedance.session import ship_package
+from exceedance.session import checkpoint_root, ship_package
 
 GROUP = ["study", "config_id", "seed"]
 STEPS = [2.0 ** (k / 2.0) for k in range(-120, 9)]
@@ -313,17 +313,19 @@ def fit_linear(rows: DataFrame, keys: list[str], kind: str = "logistic", c: floa
     """
     spark = rows.sparkSession
     ship_package(spark)
+    checkpoint_root(spark)
     data = rows.select(*keys, F.col(x).alias("_x"), F.col(y).cast("double").alias("_y"), F.col(s).cast("double").alias("_s"))
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     small = sizes.filter(F.col("_rows") <= max_rows_per_task).select(*keys)
     large = sizes.filter(F.col("_rows") > max_rows_per_task).select(*keys)
-    whole = _fit_whole_groups(data.join(small, keys, "left_semi"), keys, kind, c, reg)
-    if large.isEmpty():
-        return whole.withColumnRenamed("_theta", "theta")
-    big = data.join(large, keys, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-    spread = _fit_distributed(big, keys, kind, c, reg, max_iter, tol)
-    big.unpersist()
-    return whole.unionByName(spread).withColumnRenamed("_theta", "theta")
+    # parameters are small: write them to the shared checkpoint folder so the input can be released
+    params = _fit_whole_groups(data.join(small, keys, "left_semi"), keys, kind, c, reg).checkpoint(eager=True)
+    if not large.isEmpty():
+        spread = _fit_distributed(data.join(large, keys, "left_semi"), keys, kind, c, reg, max_iter, tol)
+        params = params.unionByName(spread).checkpoint(eager=True)
+    data.unpersist()
+    return params.withColumnRenamed("_theta", "theta")
 
 
 def linear_score(x: Column, theta: Column) -> Column:

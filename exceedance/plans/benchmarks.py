@@ -19,6 +19,7 @@ from exceedance.operators import metrics as MT
 from exceedance.operators import models as M
 from exceedance.operators import selection as SL
 from exceedance.plans import representations, samples, stations
+from exceedance.session import checkpoint_root
 from exceedance.tables import read_table
 
 GROUP = M.GROUP
@@ -125,9 +126,10 @@ def _kernel_grid() -> list[Cand]:
 
 def _kernel_structure(train: DataFrame) -> DataFrame:
     """Alignment and class contrast of each train kernel per group and setting, from phi moments."""
+    checkpoint_root(train.sparkSession)
     out = None
     for s in KERNEL_SETTINGS:
-        phi = K.fidelity_features(train, "x", *s)
+        phi = K.fidelity_features(train, "x", *s).checkpoint(eager=True)
         mom = K.phi_moments(phi, GROUP)
         al = K.alignment(mom, K.gram(mom, GROUP), GROUP)
         cc = K.class_contrast(mom, GROUP)
@@ -141,19 +143,22 @@ def _ablation(spark: SparkSession, root: str, min_delta: float = 0.02, replicate
     train, val, test = _encoded(spark, root)
     kgrid = _kernel_grid()
     run = [*GROUP, "model", "cand"]
-    val_ev = CD.evaluate(CD.fit_grid(train, val, GROUP, kgrid), run)
+    checkpoint_root(spark)
+    # score tables are small (rows x settings) and feed several consumers: materialise each once
+    val_ev = CD.evaluate(CD.fit_grid(train, val, GROUP, kgrid), run).checkpoint(eager=True)
     structure = _kernel_structure(train)
     ranked = val_ev.join(structure, [*GROUP, "model"], "left")
     order = Window.partitionBy("study", "seed").orderBy(F.desc_nulls_last("ap"), F.desc_nulls_last("recall_at_f2"),
                                                        F.desc_nulls_last("alignment"), "config_id", "cand")
-    ranked = ranked.withColumn("rank", F.row_number().over(order))
+    ranked = ranked.withColumn("rank", F.row_number().over(order)).checkpoint(eager=True)
     winner = ranked.filter("rank = 1").select("study", "seed", "config_id", F.col("model").alias("winner"))
-    base_ev = CD.evaluate(CD.fit_grid(train, val, GROUP, BASELINES), run)
+    base_ev = CD.evaluate(CD.fit_grid(train, val, GROUP, BASELINES), run).checkpoint(eager=True)
     bw = Window.partitionBy(*GROUP).orderBy(F.desc_nulls_last("ap"), "cand")
     best_base = base_ev.withColumn("_r", F.row_number().over(bw)).filter("_r = 1").select(*GROUP, F.col("model").alias("baseline"))
     finalists_grid = kgrid + BASELINES + [Cand("prior", "prior")]
     test_scores = CD.fit_grid(train.join(winner, ["study", "seed", "config_id"], "left_semi"),
-                              test.join(winner, ["study", "seed", "config_id"], "left_semi"), GROUP, finalists_grid)
+                              test.join(winner, ["study", "seed", "config_id"], "left_semi"), GROUP, finalists_grid
+                              ).checkpoint(eager=True)
     roles = winner.join(best_base, GROUP).select(
         *GROUP, F.explode(F.array(
             F.struct(F.lit("winner").alias("role"), F.col("winner").alias("model")),
@@ -173,7 +178,7 @@ def _ablation(spark: SparkSession, root: str, min_delta: float = 0.02, replicate
                                             F.col("score").alias("score_a"), F.col("pred").alias("pred_a"))
     b = cut.filter("role = 'best_baseline'").select(*GROUP, "position", F.col("score").alias("score_b"),
                                                    F.col("pred").alias("pred_b"))
-    pairs = a.join(b, [*GROUP, "position"])
+    pairs = a.join(b, [*GROUP, "position"]).checkpoint(eager=True)
     boot = C.bootstrap_delta(pairs, GROUP, ["position"], replicates, 42)
     prevalence = test.groupBy(*GROUP).agg(F.avg(F.col("target").cast("double")).alias("prevalence"))
     win_struct = ranked.filter("rank = 1").select(*GROUP, "alignment", "contrast")
@@ -232,7 +237,8 @@ def multi_task_benchmark(spark: SparkSession, root: str, seeds=(42, 7, 13), trai
 
     labels = stations.band_targets(spark, root).select("station_id", "ts", "partition", "task", "label")
     feats = representations.standardize(spark, root).select("station_id", "ts", F.col("z").alias("x"))
-    rows = labels.join(feats, ["station_id", "ts"]).withColumnRenamed("label", "target")
+    checkpoint_root(spark)
+    rows = labels.join(feats, ["station_id", "ts"]).withColumnRenamed("label", "target").checkpoint(eager=True)
     keys = ["station_id", "task", "seed"]
     runs = F.explode(F.array(*[F.lit(s) for s in seeds])).alias("seed")
     tr = rows.filter(F.col("partition") == "train").select("*", runs)
@@ -242,7 +248,7 @@ def multi_task_benchmark(spark: SparkSession, root: str, seeds=(42, 7, 13), trai
     te = te.select("*", runs).withColumn("sample_id", F.xxhash64("station_id", "task", "ts"))
     tr = tr.withColumn("sample_id", F.xxhash64("station_id", "task", "ts"))
     scores = CD.fit_grid(tr, te, keys, MULTI_GRID, "target", ["ts"])
-    per_run = CD.evaluate(scores, [*keys, "model", "cand"]).select(*keys, "model", "ap", "auroc", "f2")
+    per_run = CD.evaluate(scores, [*keys, "model", "cand"]).select(*keys, "model", "ap", "auroc", "f2").checkpoint(eager=True)
     summary = per_run.groupBy("task", "model").agg(
         F.avg("ap").alias("ap_mean"), F.stddev_samp("ap").alias("ap_std"), F.count(F.lit(1)).alias("runs"))
     winners = summary.withColumn("_r", F.row_number().over(Window.partitionBy("task").orderBy(F.desc_nulls_last("ap_mean"), "model")))
@@ -264,16 +270,19 @@ def two_stage_benchmark(spark: SparkSession, root: str, replicates: int = 200) -
     """Frozen validation settings refitted per station, seed and train size, scored on the fixed test set,
     each model compared with the prior and logistic baselines by a block bootstrap of AP."""
     frozen = SL.freeze_selection(read_table(spark, root, "selection_runs"))
-    views = representations.paired_views(representations._rows(spark, root))
+    checkpoint_root(spark)
+    # the feature pipeline is a deep plan; cutting it once keeps every later fit's plan small
+    views = representations.paired_views(representations._rows(spark, root)).checkpoint(eager=True)
     classical = frozen.filter(F.col("model_family").isin(*FAMILY)).select(
         F.col("study").alias("station"), "model_id", "model_family", "feature_group", "c", "class_weight", "threshold")
     st = read_table(spark, root, "stations").select("station_id", "station")
     fam = classical.join(st, "station")
     x = F.when(F.col("feature_group") == "full", F.col("full")).otherwise(F.col("pca"))
-    labelled = samples._labelled(spark, root)
+    labelled = samples._labelled(spark, root).checkpoint(eager=True)
     train = samples.draw_train_samples(labelled).join(views.select("station_id", "ts", "full", "pca"), ["station_id", "ts"])
     test = samples.draw_fixed_eval_sets(labelled).filter("partition = 'test'").join(
         views.select("station_id", "ts", "full", "pca"), ["station_id", "ts"])
+    train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
     keys = ["station_id", "seed", "train_size", "model_id"]
     if fam.isEmpty():
         return spark.createDataFrame([], "station_id bigint, train_size int, model_id string, ap_mean double, ap_std double")
@@ -305,6 +314,7 @@ def two_stage_benchmark(spark: SparkSession, root: str, replicates: int = 200) -
     prior_rows = test.join(prior, "station_id").select("station_id", "seed", "train_size", F.lit("prior").alias("model_id"),
                                                        "ts", "target", "score", F.lit(0.5).alias("threshold"))
     scores = scores.unionByName(prior_rows).withColumn("pred", (F.col("score") >= F.col("threshold")).cast("int"))
+    scores = scores.checkpoint(eager=True)
     per_run = MT.binary_metrics(scores.withColumnRenamed("target", "y_true").withColumnRenamed("pred", "y_pred"), keys)
     summary = per_run.groupBy("station_id", "train_size", "model_id").agg(
         F.avg("ap").alias("ap_mean"), F.stddev_samp("ap").alias("ap_std"), F.avg("f2").alias("f2_mean"),
@@ -316,6 +326,7 @@ def two_stage_benchmark(spark: SparkSession, root: str, replicates: int = 200) -
         "station_id", "seed", "train_size", F.col("model_id").alias("baseline"), "ts", F.col("score").alias("score_b"),
         F.col("pred").alias("pred_b"))
     pairs = a.join(b, ["station_id", "seed", "train_size", "ts"]).filter(F.col("model_id") != F.col("baseline"))
+    pairs = pairs.checkpoint(eager=True)
     group = ["station_id", "train_size", "model_id", "baseline"]
     boot = C.block_bootstrap(pairs, group, ["seed", "ts"], 24, replicates, 42)
     per_seed = C.paired_deltas(pairs, [*group, "seed"])
