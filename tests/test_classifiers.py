@@ -139,3 +139,15 @@ def test_calibrated_scores_are_probabilities_and_rank_like_margins(spark):
     assert cal.score.between(0, 1).all()
     both = cal.merge(margin[["position", "score"]], on="position", suffixes=("_p", "_m"))
     assert np.corrcoef(both.score_p, both.score_m)[0, 1] > 0.8
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["class_weights", "prior_baseline"])
+def test_job_matches_sql(spark, data_root, folder, name):
+    import os
+
+    from exceedance.plans import classifier_sql, classifiers
+    from tests.oracle import assert_same, duck
+
+    root = os.path.join(data_root, folder)
+    assert_same(getattr(classifiers, name)(spark, root), duck(root), getattr(classifier_sql, name.upper() + "_SQL"))
