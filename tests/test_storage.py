@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from exceedance.sources import files as FS
@@ -95,3 +96,13 @@ def test_versioned_table_reads_latest_complete_version(spark, tmp_dir):
     FS.write_versioned(spark, spark.range(5).withColumn("partition", F.lit("test")), path, ["partition"])
     back = FS.read_versioned(spark, path)
     assert back.count() == 5 and back.select("partition").distinct().first()[0] == "test"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merge_late_observations_matches_sql(spark, data_root, folder):
+    from exceedance.plans import storage, storage_sql
+    from tests.oracle import assert_same, duck
+
+    root = os.path.join(data_root, folder)
+    assert_same(storage.merge_late_observations(spark, root, storage_sql.LATE_CUTOFF), duck(root),
+                storage_sql.MERGE_LATE_OBSERVATIONS_SQL)
