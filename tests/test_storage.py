@@ -106,3 +106,12 @@ def test_merge_late_observations_matches_sql(spark, data_root, folder):
     root = os.path.join(data_root, folder)
     assert_same(storage.merge_late_observations(spark, root, storage_sql.LATE_CUTOFF), duck(root),
                 storage_sql.MERGE_LATE_OBSERVATIONS_SQL)
+
+
+@pytest.mark.parametrize("name", ["write_features", "write_predictions"])
+def test_stores_read_back_match_sql(spark, data_root, name):
+    from exceedance.plans import storage, storage_sql
+    from tests.oracle import assert_same, duck
+
+    root = os.path.join(data_root, "odd")
+    assert_same(getattr(storage, name)(spark, root), duck(root), getattr(storage_sql, name.upper() + "_SQL"))
