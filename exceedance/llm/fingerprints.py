@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from exceedance.llm.staging import read_text_table
+from exceedance.llm.staging import read_text_table, staged
 from exceedance.session import ship_package
 
 _PIECES = re.compile(r"[^.!?]{1,64}[.!?]*|[.!?]+")
@@ -99,24 +99,23 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     block = F.coalesce(F.floor(F.col("doc_id") / IDS_PER_BLOCK), F.lit(-(2**62))).cast("long")
     rows = rows.withColumn("block", block)
-    order = [F.desc_nulls_last("doc_id"), F.asc("text")]
-    heads = rows.groupBy("block").agg(F.max("doc_id").alias("head"))
-    blocks = W.orderBy(F.desc("block"))
-    heads = heads.select(
-        F.coalesce(F.lag("block").over(blocks), F.min("block").over(W.partitionBy())).alias("before"), "block", "head"
-    )
+    # The last row of a block goes on with the first of the next. The list of first ids is
+    # written, so its size is known and Spark broadcasts it only if it is small; texts are
+    # then shuffled once.
+    down = W.orderBy(F.desc("block"))
+    firsts = rows.groupBy("block").agg(F.max("doc_id").alias("first_id"))
+    before = F.coalesce(F.lag("block").over(down), F.min("block").over(W.partitionBy()))
+    firsts = staged(firsts.select("first_id", before.alias("before")), "first-ids")
     first_texts = (
-        rows.withColumnRenamed("doc_id", "head")
-        .join(heads, ["block", "head"])
-        .groupBy("before")
+        rows.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")))
+        .groupBy(F.col("before").alias("block"))
         .agg(F.min("text").alias("first_text"))
-        .withColumnRenamed("before", "block")
     )
-    within = W.partitionBy("block").orderBy(*order)
+    within = W.partitionBy("block").orderBy(F.desc_nulls_last("doc_id"), "text")
     return (
         rows.withColumn("following", F.lead("text").over(within))
         .join(first_texts, "block", "left")
-        .select("doc_id", "text", F.coalesce("following", "first_text", F.lit("")).alias("next_text"))
+        .select("doc_id", "text", F.coalesce("following", "first_text").alias("next_text"))
     )
 
 
