@@ -435,19 +435,25 @@ def poly_features(x: Column, gamma: Column, degree: int = 3, max_dim: int = 4) -
 
 def _fourier_table(n_features: int, max_dim: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(seed)
-    return rng.standard_normal((n_features, max_dim)), rng.uniform(0.0, 2.0 * math.pi, n_features)
+    first, shift = rng.standard_normal((n_features, 4)), rng.uniform(0.0, 2.0 * math.pi, n_features)
+    return np.hstack([first, rng.standard_normal((n_features, max_dim - 4))]), shift
 
 
-def rbf_features(x: Column, gamma: Column, n_features: int = 256, max_dim: int = 4, seed: int = 20070101) -> Column:
-    """Random Fourier features: phi(x).phi(y) ~ exp(-gamma |x - y|^2), from fixed seeded directions."""
+def rbf_features(x: Column, gamma: Column, n_features: int = 256, max_dim: int = 16, seed: int = 20070101) -> Column:
+    """Random Fourier features: phi(x).phi(y) ~ exp(-gamma |x - y|^2), from fixed seeded directions.
+
+    Vectors of more than ``max_dim`` values fail the job.
+    """
+    too_wide = F.raise_error(F.lit(f"more than {max_dim} values")).cast("array<double>")
     omega, beta = _fourier_table(n_features, max_dim, seed)
     om = F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in omega])
     be = F.array(*[F.lit(float(v)) for v in beta])
     amp = math.sqrt(2.0 / n_features)
     proj = lambda j: F.aggregate(F.zip_with(x, F.slice(om[j], 1, F.size(x)), lambda a, b: a * b), F.lit(0.0),
                                  lambda acc, v: acc + v)
-    return F.transform(F.sequence(F.lit(0), F.lit(n_features - 1)),
-                       lambda j: F.lit(amp) * F.cos(F.sqrt(2.0 * gamma) * proj(j) + be[j]))
+    phi = F.transform(F.sequence(F.lit(0), F.lit(n_features - 1)),
+                      lambda j: F.lit(amp) * F.cos(F.sqrt(2.0 * gamma) * proj(j) + be[j]))
+    return F.when(F.size(x) > max_dim, too_wide).otherwise(phi)
 
 
 def landmark_whitening(landmark_pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -483,6 +489,10 @@ def whitened(vec: Column, whiten: Column) -> Column:
 
 # ---------------------------------------------------------------- nearest neighbours
 
+#: Values that the search grid covers; more would give each row more cells than they save.
+GRID_DIMS = 4
+
+
 def _cells(x: Column, lo: Column, width: Column) -> Column:
     return F.zip_with(F.zip_with(x, lo, lambda a, b: a - b), width, lambda a, w: F.floor(a / w).cast("int"))
 
@@ -491,28 +501,29 @@ def knn_scores(train: DataFrame, evals: DataFrame, keys: list[str], x: str = "x"
                ident: str = "_eid", k: int = 5) -> DataFrame:
     """Inverse-distance-weighted vote of the k nearest train rows per evaluation row (exact).
 
-    Train rows are hashed into a grid whose cells hold about k rows on average; each
-    evaluation row is compared only with the 3^d cells around its own. The answer is
+    Train rows are hashed into a grid over their first ``GRID_DIMS`` values, whose cells
+    hold about k rows on average; each evaluation row is compared only with the cells
+    around its own, by the distance over all values. The answer is
     exact when the k-th candidate lies within one cell width, since every row outside
     the neighbourhood is at least that far. The few rows that fail the test (sparse
     regions, tiny groups) are compared with every train row of their group.
     """
     stats = train.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(F.size(x)).alias("_d"),
-        *[F.min(F.get(F.col(x), i)).alias(f"_lo{i}") for i in range(4)],
-        *[F.max(F.get(F.col(x), i)).alias(f"_hi{i}") for i in range(4)],
+        F.count(F.lit(1)).alias("_n"), F.least(F.max(F.size(x)), F.lit(GRID_DIMS)).alias("_d"),
+        *[F.min(F.get(F.col(x), i)).alias(f"_lo{i}") for i in range(GRID_DIMS)],
+        *[F.max(F.get(F.col(x), i)).alias(f"_hi{i}") for i in range(GRID_DIMS)],
     )
     per_dim = F.greatest(F.lit(1.0), F.floor(F.pow(F.col("_n") / float(k), 1.0 / F.col("_d"))))
-    lo = F.slice(F.array(*[F.col(f"_lo{i}") for i in range(4)]), 1, F.col("_d"))
-    span = F.slice(F.array(*[F.col(f"_hi{i}") - F.col(f"_lo{i}") for i in range(4)]), 1, F.col("_d"))
+    lo = F.slice(F.array(*[F.col(f"_lo{i}") for i in range(GRID_DIMS)]), 1, F.col("_d"))
+    span = F.slice(F.array(*[F.col(f"_hi{i}") - F.col(f"_lo{i}") for i in range(GRID_DIMS)]), 1, F.col("_d"))
     grid = stats.select(*keys, lo.alias("_lo"), F.transform(span, lambda s: F.when(s > 0, s).otherwise(1.0) / per_dim).alias("_w"),
                         "_d")
     t = train.join(grid, keys).select(*keys, F.col(x).alias("_tx"), F.col(label).alias("_lab"),
-                                      _cells(F.col(x), F.col("_lo"), F.col("_w")).alias("_cell"))
+                                      _cells(F.slice(x, 1, F.size("_lo")), F.col("_lo"), F.col("_w")).alias("_cell"))
     offsets = F.transform(F.sequence(F.lit(0), F.pow(F.lit(3), F.col("_d")).cast("int") - 1),
                           lambda code: F.transform(F.sequence(F.lit(0), F.col("_d") - 1),
                                                    lambda i: (F.floor(code / F.pow(F.lit(3), i)) % 3).cast("int") - 1))
-    e = evals.join(grid, keys).withColumn("_home", _cells(F.col(x), F.col("_lo"), F.col("_w")))
+    e = evals.join(grid, keys).withColumn("_home", _cells(F.slice(x, 1, F.size("_lo")), F.col("_lo"), F.col("_w")))
     e = e.withColumn("_reach", F.array_min("_w"))
     near = e.select("*", F.explode(offsets).alias("_off")).withColumn(
         "_cell", F.zip_with("_home", "_off", lambda a, b: a + b)).drop("_off")

@@ -117,7 +117,8 @@ def assert_clean_audit(audit: DataFrame, key: str = "station_id") -> DataFrame:
     """
     bad = (F.col("leak") | F.col("empty"))
     msg = F.concat(F.lit("split audit failed for "), F.col(key).cast("string"), F.lit(" "), F.col("partition"))
-    return audit.withColumn("_ok", F.when(bad, F.raise_error(msg)).otherwise(F.lit(True))).drop("_ok")
+    # A filter is evaluated whatever columns are read later; an unused column would be pruned.
+    return audit.filter(F.when(bad, F.raise_error(msg).cast("boolean")).otherwise(F.lit(True)))
 
 
 def percentile_label(

@@ -74,10 +74,16 @@ def grid_search(spark: SparkSession, root: str, grid: list[Cand] = SEARCH_GRID)
 # ---------------------------------------------------------------- model comparison
 
 def compare_models(spark: SparkSession, root: str, grid: list[Cand] = COMPARE_GRID) -> DataFrame:
-    """Classical models and fidelity-kernel variants at default settings, ranked by test AP per group."""
-    train, _, test = _encoded(spark, root)
+    """Classical models and fidelity-kernel variants at default settings, ranked by test AP per group.
+
+    F2 is taken on test at the threshold chosen on validation.
+    """
+    train, val, test = _encoded(spark, root)
     run = [*GROUP, "model", "cand"]
-    ev = CD.evaluate(CD.fit_grid(train, test, GROUP, grid), run)
+    scores = CD.fit_grid(train, val.unionByName(test), GROUP, grid).checkpoint(eager=True)
+    tested = scores.filter("partition = 'test'")
+    ev = MT.ranking_metrics(MT.score_table(tested, run, "score", "target"), run).join(
+        CD.f2_at_validated_threshold(scores, run), run, "left")
     w = F.row_number().over(Window.partitionBy(*GROUP).orderBy(
         F.desc_nulls_last("ap"), F.asc("cand")))
     return ev.withColumn("rank", w).select(*GROUP, "model", "ap", "auroc", "f2", "rank")
@@ -229,9 +235,8 @@ MULTI_GRID = [Cand("prior", "prior"), Cand("logistic", "logistic"), Cand("svm_li
               Cand("svm_rbf", "hinge", "rbf"), Cand("knn", "knn")]
 
 
-def multi_task_benchmark(spark: SparkSession, root: str, seeds=(42, 7, 13), train_size: int = 200,
-                         test_size: int = 200) -> DataFrame:
-    """Tasks x seeds x models on the standardised rolling statistics: per-run test AP with summaries,
+def multi_task_benchmark(spark: SparkSession, root: str, seeds=(42, 7, 13), train_size: int = 200) -> DataFrame:
+    """Tasks x seeds x models on the standardised rolling statistics: per-run AP on all test rows with summaries,
     the winner per task and a signed-rank test of the winner against logistic regression."""
     from exceedance.operators import sampling as SA
 
@@ -244,11 +249,11 @@ def multi_task_benchmark(spark: SparkSession, root: str, seeds=(42, 7, 13), trai
     tr = rows.filter(F.col("partition") == "train").select("*", runs)
     tr = SA.stratified_sample(tr, keys, train_size, F.col("seed"), "target", ["station_id", "task", "ts"], "task_train")
     te = rows.filter(F.col("partition") == "test")
-    te = SA.stratified_sample(te, ["station_id", "task"], test_size, 2027, "target", ["station_id", "task", "ts"], "task_test")
     te = te.select("*", runs).withColumn("sample_id", F.xxhash64("station_id", "task", "ts"))
     tr = tr.withColumn("sample_id", F.xxhash64("station_id", "task", "ts"))
     scores = CD.fit_grid(tr, te, keys, MULTI_GRID, "target", ["ts"])
-    per_run = CD.evaluate(scores, [*keys, "model", "cand"]).select(*keys, "model", "ap", "auroc", "f2").checkpoint(eager=True)
+    run = [*keys, "model", "cand"]
+    per_run = MT.ranking_metrics(MT.score_table(scores, run, "score", "target"), run).select(*keys, "model", "ap").checkpoint(eager=True)
     summary = per_run.groupBy("task", "model").agg(
         F.avg("ap").alias("ap_mean"), F.stddev_samp("ap").alias("ap_std"), F.count(F.lit(1)).alias("runs"))
     winners = summary.withColumn("_r", F.row_number().over(Window.partitionBy("task").orderBy(F.desc_nulls_last("ap_mean"), "model")))

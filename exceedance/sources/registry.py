@@ -44,7 +44,8 @@ class SampleRegistry:
     def eval_sets(self, draw: Callable[[], DataFrame]) -> DataFrame:
         """The stored evaluation sets; drawn and written only when none are stored."""
         spark = SparkSession.getActiveSession()
-        if not store.list_dirs(spark, self._eval):
+        # Folders alone may be left by a write that was stopped.
+        if not store.exists(spark, f"{self._eval}/_SUCCESS"):
             draw().select("station_id", "ts", "target", "partition").write.mode("overwrite").partitionBy(
                 "partition").parquet(self._eval)
         return spark.read.schema(EVAL_SCHEMA).parquet(self._eval).select("station_id", "ts", "partition", "target")
