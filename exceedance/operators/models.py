@@ -439,7 +439,7 @@ def _fourier_table(n_features: int, max_dim: int, seed: int) -> tuple[np.ndarray
     return np.hstack([first, rng.standard_normal((n_features, max_dim - 4))]), shift
 
 
-def rbf_features(x: Column, gamma: Column, n_features: int = 256, max_dim: int = 16, seed: int = 20070101) -> Column:
+def rbf_features(x: Column, gamma: Column, n_features: int = 256, max_dim: int = 8, seed: int = 20070101) -> Column:
     """Random Fourier features: phi(x).phi(y) ~ exp(-gamma |x - y|^2), from fixed seeded directions.
 
     Vectors of more than ``max_dim`` values fail the job.
