@@ -10,6 +10,11 @@ centres only, so candidates grow with the members and not with their square.
 Candidates are confirmed on the full shingle sets, and confirmed links are joined
 into components.
 
+A member may miss both centres and still reach the limit with another member. So
+buckets that the first links leave in several components are gone through again: the
+members outside the bucket's largest component are compared with all others by a
+1 KB sketch each, block by block, and likely pairs are confirmed like the first ones.
+
 At the limit similarity of 0.75 two documents miss all 40 buckets of 4 rows with a
 chance of 3e-7.
 """
@@ -30,6 +35,11 @@ WORDS_PER_SHINGLE = 5
 BANDS, ROWS = 40, 4
 #: Links need intersection / union of at least this many hundredths.
 LIMIT = 75
+#: Cells of a sketch, and the share of equal cells from which a pair is confirmed on full
+#: sets. At the limit similarity the share stays below it with a chance of 5e-6.
+CELLS, LIKELY = 1024, 0.69
+#: Members of a bucket that one block compares with as many others.
+BLOCK = 1024
 
 _BINS = BANDS * ROWS
 _PROBES = np.stack([np.random.default_rng(i).permutation(_BINS) for i in range(_BINS)])
@@ -107,6 +117,84 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """One byte per cell from the smallest hash that falls into it; 0 marks an empty cell."""
+    cells, first = np.unique((hashes >> np.uint64(32)) * np.uint64(CELLS) >> np.uint64(32), return_index=True)
+    out = np.zeros(CELLS, np.uint8)
+    out[cells] = hashes[first] % np.uint64(255) + np.uint64(1)
+    return out
+
+
+def likely_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether each left sketch agrees with each right one in enough of the cells filled in either."""
+    filled_left, filled_right = (left > 0).astype(np.float32), (right > 0).astype(np.float32)
+    either = filled_left.sum(1)[:, None] + filled_right.sum(1) - filled_left @ filled_right.T
+    equal = np.stack([np.count_nonzero((right == row) & (row > 0), axis=1) for row in left])
+    return equal >= LIKELY * either
+
+
+def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        cells = [sketch(np.asarray(s, np.int64).view(np.uint64)).tobytes() for s in batch["shingles"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "sketch": cells})
+
+
+def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [np.empty((0, 2), np.int64)]
+        for asking, others in zip(batch["asking"], batch["others"]):
+            ids, groups, cells = _columns(asking)
+            other_ids, other_groups, other_cells = _columns(others)
+            i, j = np.nonzero((groups[:, None] != other_groups) & likely_pairs(cells, other_cells))
+            found.append(np.sort(np.stack([ids[i], other_ids[j]], axis=1), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        yield pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _columns(members: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    ids = np.array([m["doc_id"] for m in members], np.int64)
+    groups = np.array([m["component_id"] for m in members], np.int64)
+    return ids, groups, np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(-1, CELLS)
+
+
+def _across_components(classes: DataFrame, linked: DataFrame, sets: DataFrame) -> DataFrame:
+    """Likely pairs (a, b), a < b, that share a bucket but not yet a component.
+
+    Every such pair has a member outside the largest component of the bucket. Those
+    members ask; the askers and the members of a bucket are dealt into blocks, so a large
+    bucket spreads over many tasks and a task holds two blocks at a time.
+    """
+    members = classes.join(linked, "doc_id", "left").select(
+        "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"), F.explode("keys").alias("key")
+    )
+    parts = members.groupBy("key", "component_id").agg(F.count("*").alias("size"))
+    mixed = (
+        parts.groupBy("key")
+        .agg(F.sum("size").alias("size"), F.max(F.struct("size", "component_id")).alias("largest"))
+        .where("size > largest.size")
+        .select(
+            "key",
+            F.col("largest.component_id").alias("main"),
+            F.ceil(F.col("size") / BLOCK).alias("blocks"),
+            F.ceil((F.col("size") - F.col("largest.size")) / BLOCK).alias("ask_blocks"),
+        )
+    )
+    sketches = sets.mapInPandas(_sketches, "doc_id long, sketch binary")
+    dealt = members.join(mixed, "key").join(sketches, "doc_id").withColumn("deal", F.xxhash64("doc_id"))
+    member = F.struct("doc_id", "component_id", "sketch").alias("member")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    own = lambda count: F.pmod("deal", F.col(count))
+    asking = dealt.where("component_id <> main").select(
+        "key", own("ask_blocks").alias("i"), every("blocks").alias("j"), F.lit(True).alias("asks"), member
+    )
+    others = dealt.select("key", every("ask_blocks").alias("i"), own("blocks").alias("j"), F.lit(False).alias("asks"), member)
+    blocks = asking.union(others).groupBy("key", "i", "j").agg(
+        F.collect_list(F.when(F.col("asks"), F.col("member"))).alias("asking"),
+        F.collect_list(F.when(~F.col("asks"), F.col("member"))).alias("others"),
+    )
+    return blocks.where("size(asking) > 0 AND size(others) > 0").select("asking", "others").mapInPandas(_likely, "a long, b long").distinct()
+
+
 def _stars(representatives: DataFrame) -> DataFrame:
     """Candidate pairs (a, b), a < b: every bucket member with the bucket's centres.
 
@@ -133,13 +221,17 @@ def _stars(representatives: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets reach the limit."""
+def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The full shingle set of every document in ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = staged(
+    return staged(
         docs.join(wanted, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets reach the limit."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -198,7 +290,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"), F.count("*").alias("copies"))
     )
     classes = staged(classes, "classes")
-    linked = components(_confirmed(texts, _stars(classes)))
+    pairs = staged(_stars(classes), "pairs")
+    sets = _sets_of(texts, pairs)
+    linked = components(_confirmed(sets, pairs))
+    more = _confirmed(sets, _across_components(classes, linked, sets))
+    linked = components(linked.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(more))
     named = (
         classes.join(linked, "doc_id", "left")
         .where("copies > 1 OR component_id IS NOT NULL")
