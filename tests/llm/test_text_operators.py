@@ -55,6 +55,33 @@ def test_near_duplicates_link_edited_copies(spark, odd):
     assert near_duplicates.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_links_between_members_far_from_their_centres(spark, monkeypatch):
+    """Edited copies of one text, many of them nearer to each other than to the text itself."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = np.random.default_rng(11)
+    base = text(12, 200).split()
+    texts = [" ".join(base)]
+    for family in range(40):
+        parent = [*base]
+        for i in rng.choice(200, rng.integers(2, 16), replace=False):
+            parent[i] = f"family{family}"
+        for child in range(4):
+            copy = [*parent]
+            for i in rng.choice(200, rng.integers(1, 8), replace=False):
+                copy[i] = f"child{family}x{child}"
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and component[i] != component[j]:
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    got = rows_by_id(near_duplicates.near_duplicates(spark.createDataFrame(enumerate(texts), "doc_id long, text string")))
+    assert len(set(component)) > 5
+    assert [got[i].component_id for i in range(len(texts))] == component
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component_id for r in near_duplicates.components(links).collect()} == {0}
