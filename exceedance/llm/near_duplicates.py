@@ -142,30 +142,40 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [np.empty((0, 2), np.int64)]
-        for asking, others in zip(batch["asking"], batch["others"]):
-            ids, groups, cells = _columns(asking)
-            other_ids, other_groups, other_cells = _columns(others)
+        for key, asking, others in zip(batch["key"], batch["asking"], batch["others"]):
+            ids, groups, keys, cells = _columns(asking)
+            other_ids, other_groups, other_keys, other_cells = _columns(others)
             i, j = np.nonzero((groups[:, None] != other_groups) & likely_pairs(cells, other_cells))
+            # Members that share several buckets are reported by the first of them.
+            first = (keys[i] == other_keys[j]).argmax(axis=1)
+            here = keys[i, first] == key
+            i, j = i[here], j[here]
             found.append(np.sort(np.stack([ids[i], other_ids[j]], axis=1), axis=1))
         pairs = np.unique(np.concatenate(found), axis=0)
         yield pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _columns(members: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _columns(members: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     ids = np.array([m["doc_id"] for m in members], np.int64)
     groups = np.array([m["component_id"] for m in members], np.int64)
-    return ids, groups, np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(-1, CELLS)
+    keys = np.array([m["keys"] for m in members], np.int64)
+    return ids, groups, keys, np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(-1, CELLS)
 
 
-def _across_components(classes: DataFrame, linked: DataFrame, sets: DataFrame) -> DataFrame:
+def _across_components(
+    classes: DataFrame, crowded: DataFrame, centres: DataFrame, linked: DataFrame, sets: DataFrame
+) -> DataFrame:
     """Likely pairs (a, b), a < b, that share a bucket but not yet a component.
 
-    Every such pair has a member outside the largest component of the bucket. Those
+    Centres have met all members of their buckets and are left out. Every such pair has a member outside the largest component of the bucket. Those
     members ask; the askers and the members of a bucket are dealt into blocks, so a large
     bucket spreads over many tasks and a task holds two blocks at a time.
     """
-    members = classes.join(linked, "doc_id", "left").select(
-        "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"), F.explode("keys").alias("key")
+    members = (
+        crowded.join(centres.withColumnRenamed("centre", "doc_id"), ["key", "doc_id"], "left_anti")
+        .join(linked, "doc_id", "left")
+        .select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .checkpoint()
     )
     parts = members.groupBy("key", "component_id").agg(F.count("*").alias("size"))
     mixed = (
@@ -179,9 +189,15 @@ def _across_components(classes: DataFrame, linked: DataFrame, sets: DataFrame) -
             F.ceil((F.col("size") - F.col("largest.size")) / BLOCK).alias("ask_blocks"),
         )
     )
-    sketches = sets.mapInPandas(_sketches, "doc_id long, sketch binary")
-    dealt = members.join(mixed, "key").join(sketches, "doc_id").withColumn("deal", F.xxhash64("doc_id"))
-    member = F.struct("doc_id", "component_id", "sketch").alias("member")
+    compared = members.join(mixed, "key").checkpoint()
+    wanted = compared.select("doc_id").distinct()
+    sketches = (
+        sets.join(wanted, "doc_id", "left_semi")
+        .mapInPandas(_sketches, "doc_id long, sketch binary")
+        .join(classes.select("doc_id", "keys"), "doc_id")
+    )
+    dealt = compared.join(sketches, "doc_id").withColumn("deal", F.xxhash64("doc_id"))
+    member = F.struct("doc_id", "component_id", "keys", "sketch").alias("member")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     own = lambda count: F.pmod("deal", F.col(count))
     asking = dealt.where("component_id <> main").select(
@@ -192,27 +208,36 @@ def _across_components(classes: DataFrame, linked: DataFrame, sets: DataFrame) -
         F.collect_list(F.when(F.col("asks"), F.col("member"))).alias("asking"),
         F.collect_list(F.when(~F.col("asks"), F.col("member"))).alias("others"),
     )
-    return blocks.where("size(asking) > 0 AND size(others) > 0").select("asking", "others").mapInPandas(_likely, "a long, b long").distinct()
+    return blocks.where("size(asking) > 0 AND size(others) > 0").select("key", "asking", "others").mapInPandas(_likely, "a long, b long").distinct()
+
+
+def _crowded(classes: DataFrame) -> DataFrame:
+    """(key, doc_id, size) for the members of every bucket that holds more than one."""
+    members = classes.select("doc_id", F.explode("keys").alias("key"))
+    shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(shared, "key").select("key", "doc_id", "size").checkpoint()
 
 
-def _stars(representatives: DataFrame) -> DataFrame:
-    """Candidate pairs (a, b), a < b: every bucket member with the bucket's centres.
+def _centres(crowded: DataFrame) -> DataFrame:
+    """(key, centre): one or two centres of every bucket.
 
     The first centre is the member that meets most other documents over all its
     buckets, which in a group of edited copies is the text they were made from; the
     second is the smallest id.
     """
-    members = representatives.select("doc_id", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = members.join(shared, "key").checkpoint()
     reach = crowded.groupBy("doc_id").agg(F.sum("size").alias("reach"))
-    centres = (
+    return (
         crowded.join(reach, "doc_id")
         .groupBy("key")
         .agg(F.max(F.struct("reach", "doc_id"))["doc_id"].alias("widest"), F.min("doc_id").alias("smallest"))
         .select("key", F.explode(F.array("widest", "smallest")).alias("centre"))
         .distinct()
+        .checkpoint()
     )
+
+
+def _stars(crowded: DataFrame, centres: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b), a < b: every bucket member with the bucket's centres."""
     return (
         crowded.join(centres, "key")
         .where("doc_id <> centre")
@@ -290,10 +315,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"), F.count("*").alias("copies"))
     )
     classes = staged(classes, "classes")
-    pairs = staged(_stars(classes), "pairs")
+    crowded = _crowded(classes)
+    centres = _centres(crowded)
+    pairs = staged(_stars(crowded, centres), "pairs")
     sets = _sets_of(texts, pairs)
     linked = components(_confirmed(sets, pairs))
-    more = _confirmed(sets, _across_components(classes, linked, sets))
+    more = _confirmed(sets, _across_components(classes, crowded, centres, linked, sets))
     linked = components(linked.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(more))
     named = (
         classes.join(linked, "doc_id", "left")
