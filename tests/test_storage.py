@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from exceedance.plans import storage
 from exceedance.sources import files as FS
 from exceedance.sources import merge as G
 from exceedance.tables import OBSERVATIONS_SCHEMA, STATIONS_SCHEMA
@@ -115,3 +116,21 @@ def test_stores_read_back_match_sql(spark, data_root, name):
 
     root = os.path.join(data_root, "odd")
     assert_same(getattr(storage, name)(spark, root), duck(root), getattr(storage_sql, name.upper() + "_SQL"))
+
+
+def test_results_are_replaced_whole(spark, tmp_dir):
+    scores = spark.createDataFrame([("a ", 1.0), (None, None)], "run string, ap double")
+    empty = spark.createDataFrame([], "station string, leak boolean")
+    for table, rows in ((scores, 2), (scores, 2), (scores.limit(1), 1)):
+        got = storage.store_results(spark, {"scores": table, "audit": empty}, tmp_dir).collect()
+        assert [tuple(r) for r in got] == [("scores", rows, ["ap", "run"]), ("audit", 0, ["leak", "station"])]
+    storage.store_results(spark, {"scores": scores}, tmp_dir)
+    assert {tuple(r) for r in FS.read_versioned(spark, f"{tmp_dir}/scores").collect()} == {("a ", 1.0), (None, None)}
+
+
+def test_results_survive_a_failed_write(spark, tmp_dir):
+    storage.store_results(spark, {"scores": spark.range(3)}, tmp_dir)
+    failing = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        storage.store_results(spark, {"scores": failing}, tmp_dir)
+    assert FS.read_versioned(spark, f"{tmp_dir}/scores").count() == 3
