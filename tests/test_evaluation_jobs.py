@@ -41,3 +41,16 @@ def test_wilcoxon_exact_small_sample(spark):
     # ranks 1, 2, 3 with signs +, -, +: W+ = 4, W- = 2; exact p = 2 * P(W <= 2) = 2 * 3/8.
     assert out[500]["statistic"] == 2.0
     assert out[500]["p_value"] == pytest.approx(0.75)
+
+
+def test_bootstrap_keeps_groups_of_one_class(spark):
+    """One station has both classes and a perfect challenger; the other never has a positive hour."""
+    rows = [(st, 200, 42, i, int(st == "mixed" and i % 2), float(i % 2), i % 2, float(1 - i % 2), 1 - i % 2)
+            for st in ("mixed", "calm") for i in range(40)]
+    pairs = spark.createDataFrame(
+        rows, "station string, train_size int, seed int, timestamp int, y_true int, score_a double, pred_a int, score_b double, pred_b int")
+    got = {r.station: r for r in C.block_bootstrap(pairs, block=4, replicates=20).collect()}
+    assert got["mixed"].effective_replicates == 20
+    assert got["mixed"].delta_f2_mean == got["mixed"].delta_recall_mean == 1.0
+    assert got["mixed"].delta_false_alert_rate_mean == -0.5
+    assert (got["calm"].effective_replicates, got["calm"].delta_ap_mean) == (0, None)
