@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exceedance.llm.bloom import possible_members
 from exceedance.llm.staging import read_text_table, staged
 from exceedance.session import checkpoint_root, ship_package
 
@@ -167,9 +168,10 @@ def _across_components(
 ) -> DataFrame:
     """Likely pairs (a, b), a < b, that share a bucket but not yet a component.
 
-    Centres have met all members of their buckets and are left out. Every such pair has a member outside the largest component of the bucket. Those
-    members ask; the askers and the members of a bucket are dealt into blocks, so a large
-    bucket spreads over many tasks and a task holds two blocks at a time.
+    Centres have met all members of their buckets and are left out. Every such pair has a
+    member outside the largest component of the bucket. Those members ask; the askers and
+    the members of a bucket are dealt into blocks, so a large bucket spreads over many tasks
+    and a task holds two blocks at a time.
     """
     members = (
         crowded.join(centres.withColumnRenamed("centre", "doc_id"), ["key", "doc_id"], "left_anti")
@@ -190,11 +192,12 @@ def _across_components(
         )
     )
     compared = members.join(mixed, "key").checkpoint()
-    wanted = compared.select("doc_id").distinct()
+    wanted = staged(compared.select("doc_id").distinct(), "compared")
     sketches = (
-        sets.join(wanted, "doc_id", "left_semi")
+        possible_members(sets, wanted, "doc_id")
+        .join(wanted, "doc_id", "left_semi")
         .mapInPandas(_sketches, "doc_id long, sketch binary")
-        .join(classes.select("doc_id", "keys"), "doc_id")
+        .join(possible_members(classes.select("doc_id", "keys"), wanted, "doc_id"), "doc_id")
     )
     dealt = compared.join(sketches, "doc_id").withColumn("deal", F.xxhash64("doc_id"))
     member = F.struct("doc_id", "component_id", "keys", "sketch").alias("member")
@@ -246,17 +249,25 @@ def _stars(crowded: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def _ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
 def _sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The full shingle set of every document in ``pairs``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    """The full shingle set of every document in ``pairs``.
+
+    Texts are the bulk of the data, so those without candidates are left out before the shuffle.
+    """
+    wanted = staged(_ids(pairs), "candidates")
     return staged(
-        docs.join(wanted, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id long, shingles array<long>"),
+        possible_members(docs, wanted, "doc_id").join(wanted, "doc_id", "left_semi").mapInPandas(_shingle_sets, "doc_id long, shingles array<long>"),
         "shingle-sets",
     )
 
 
 def _confirmed(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets reach the limit."""
+    """The pairs whose full shingle sets reach the limit; ``pairs`` is read more than once."""
+    sets = possible_members(sets, _ids(pairs), "doc_id")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -320,7 +331,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = staged(_stars(crowded, centres), "pairs")
     sets = _sets_of(texts, pairs)
     linked = components(_confirmed(sets, pairs))
-    more = _confirmed(sets, _across_components(classes, crowded, centres, linked, sets))
+    likely = staged(_across_components(classes, crowded, centres, linked, sets), "likely-pairs")
+    more = _confirmed(sets, likely)
     linked = components(linked.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(more))
     named = (
         classes.join(linked, "doc_id", "left")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from exceedance.llm.bloom import possible_members
 from exceedance.llm.staging import read_text_table
 
 #: Rule and verdict.
@@ -24,9 +25,6 @@ RULES = {
     "net/fr/": "block",
 }
 UNLISTED = "allow"
-#: Filter bits per rule, and the most blocks: 16 MB with their numbers, whatever the list's length.
-BITS_PER_RULE = 16
-MOST_BLOCKS = 1 << 20
 
 
 def _lower_ascii(c: Column) -> Column:
@@ -46,20 +44,6 @@ def with_address(pages: DataFrame) -> DataFrame:
     )
 
 
-def _mask(key: Column) -> Column:
-    """Four of 64 bits, chosen by the low bits of the key's hash."""
-    h = F.xxhash64(key)
-    mask = F.lit(0).cast("long")
-    for i in range(4):
-        bit = F.pmod(F.shiftright(h, 6 * i), F.lit(64)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    return mask
-
-
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.shiftright(F.xxhash64(key), 24), F.lit(blocks))
-
-
 def judge_pages(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) -> DataFrame:
     """``pages`` with host, path, the deciding ``rule`` (or null) and ``verdict``.
 
@@ -78,19 +62,15 @@ def judge_pages(pages: DataFrame, rules: DataFrame, unlisted: str = UNLISTED) ->
     pages = with_address(pages.drop("rule", "verdict"))
     if not shapes:
         return pages.select("*", F.lit(None).cast("string").alias("rule"), F.lit(unlisted).alias("verdict"))
-    blocks = min(MOST_BLOCKS, 1 + rules.count() * BITS_PER_RULE // 64)
-    bloom = rules.groupBy(_block(F.col("rule"), blocks).alias("block")).agg(F.bit_or(_mask(F.col("rule"))).alias("bits"))
     prefixes = F.array(*[F.concat(F.substring_index("host", ".", -s["labels"]), F.substring("path", 1, s["length"])) for s in shapes])
     possible = (
         pages.select("host", "path")
         .distinct()
         .select("host", "path", F.explode(F.array_distinct(prefixes)).alias("rule"))
-        .withColumns({"block": _block(F.col("rule"), blocks), "mask": _mask(F.col("rule"))})
-        .join(F.broadcast(bloom), "block")
-        .where(F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"))
     )
     decided = (
-        possible.join(rules, "rule")
+        possible_members(possible, rules, "rule")
+        .join(rules, "rule")
         .groupBy("host", "path")
         .agg(F.max(F.struct(F.length("rule").alias("length"), "rule", "verdict")).alias("best"))
         .select("host", "path", "best.rule", "best.verdict")
