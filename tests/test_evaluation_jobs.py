@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,3 +55,33 @@ def test_bootstrap_keeps_groups_of_one_class(spark):
     assert got["mixed"].delta_f2_mean == got["mixed"].delta_recall_mean == 1.0
     assert got["mixed"].delta_false_alert_rate_mean == -0.5
     assert (got["calm"].effective_replicates, got["calm"].delta_ap_mean) == (0, None)
+
+
+@pytest.mark.parametrize("block", [1, 7])
+def test_bootstrap_matches_numpy_on_the_same_draws(spark, monkeypatch, block):
+    """Two groups of pooled seeds with tied scores, cut into several spans and chunks."""
+    monkeypatch.setattr(C, "SPAN", 16)
+    monkeypatch.setattr(C, "CHUNK", 10)
+    rng = np.random.default_rng(3)
+    rows = [(st, 200, seed, i, int(rng.random() < 0.3), float(rng.integers(0, 12)), int(rng.integers(0, 2)), float(rng.random()), int(rng.integers(0, 2)))
+            for st in ("x", "y") for seed in (1, 2) for i in range(35)]
+    pairs = spark.createDataFrame(
+        rows, "station string, train_size int, seed int, timestamp int, y_true int, score_a double, pred_a int, score_b double, pred_b int")
+    group, order = ["station", "train_size"], ["seed", "timestamp"]
+    got = {(r.station, r.replicate): r for r in C.replicate_deltas(pairs, group, order, block, 12, 42).collect()}
+    weights = C.block_resample(pairs, group, order, block, 12, 42).toPandas()
+    assert len(got) == 24
+
+    def metrics(w, y, score, alert):
+        ap = sum(w[(score == s) & y].sum() * w[(score >= s) & y].sum() / max(w[score >= s].sum(), 1) for s in np.unique(score)) / w[y].sum()
+        tp, fp, fn = w[y & alert].sum(), w[~y & alert].sum(), w[y & ~alert].sum()
+        return np.array([ap, 5 * tp / (5 * tp + 4 * fn + fp), tp / (tp + fn), fp / w.sum()])
+
+    for (station, replicate), drawn in weights.groupby(["station", "replicate"]):
+        own = np.array([r[4:] for r in rows if r[0] == station])
+        w = np.zeros(len(own))
+        w[drawn.position] = drawn.weight
+        y = own[:, 0] == 1
+        want = metrics(w, y, own[:, 1], own[:, 2] == 1) - metrics(w, y, own[:, 3], own[:, 4] == 1)
+        r = got[station, replicate]
+        assert [r.delta_ap, r.delta_f2, r.delta_recall, r.delta_false_alert_rate] == pytest.approx(want, abs=1e-12)
