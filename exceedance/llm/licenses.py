@@ -1,10 +1,11 @@
 """Licence notices in documents, by a positional index of rare words.
 
 Four phrases always label a document. Longer notices are kept as templates in a small
-index from word to template and position. A document is looked up by the licence words
-that are rarest over all documents; positions that agree on where the template would start
-add up, and a template labels the document if enough of its rare words align and its key
-phrase is there.
+index from word to template and position. A template whose key phrase is in a document is
+looked up by those of its words there that are rarest over all documents. Positions that
+agree on where the template would start add up, and the template labels the document if
+enough of its rare words align. Each template has its own words, so notices in one document
+do not displace each other.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ TEMPLATES = [
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("cc0", "cc0", "released under cc0 1 0 universal public domain dedication"),
 ]
-#: Rare words that a document is looked up by, and how rare they must be (natural log).
+#: Rare words that a template is looked up by in a document, and how rare they must be (natural log).
 LOOKED_UP = 8
 LEAST_IDF = 1.5
 LEAST_SCORE = 0.6
@@ -76,13 +77,21 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     n_words = F.when(F.trim("normal") == "", 0).otherwise(_spaces(F.col("normal")) - 1).cast("long")
     words = F.split(F.ltrim("normal"), " ")
 
-    rare = F.array(*[F.lit(w) for w in sorted(idf, key=lambda w: (-idf[w], w))]).cast("array<string>")
-    # array_intersect keeps the order of its first argument: rarest first.
-    chosen = F.slice(F.array_intersect(rare, words), 1, LOOKED_UP)
-    placed = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda x: F.array_contains("chosen", x["word"]))
-    verified = [F.when(F.contains("normal", F.lit(f" {key} ")), F.lit(i)) for i, (_, key, _) in enumerate(TEMPLATES)]
+    def sought(i: int, notice: str) -> Column:
+        rare = [F.lit(w) for w in sorted(set(notice.split()) & set(idf), key=lambda w: (-idf[w], w))]
+        # array_intersect keeps the order of its first argument: rarest first.
+        chosen = F.slice(F.array_intersect(F.array(*rare).cast("array<string>"), words), 1, LOOKED_UP)
+        return F.struct(F.lit(i).alias("template"), chosen.alias("words"))
+
+    verified = F.array_compact(
+        F.array(*[F.when(F.contains("normal", F.lit(f" {key} ")), sought(i, notice)) for i, (_, key, notice) in enumerate(TEMPLATES)])
+    )
+    placed = F.filter(
+        F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
+        lambda x: F.exists("verified", lambda v: F.array_contains(v["words"], x["word"])),
+    )
     read = staged(
-        read.withColumns({"chosen": chosen, "places": places}).select(
+        read.withColumns({"verified": verified, "places": places}).select(
             "doc_id",
             "row",
             n_words.alias("n_words"),
@@ -90,8 +99,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             F.when(F.col("places") > 0, _spaces(pieces[0])).alias("first_word"),
             F.when(F.col("places") > 0, n_words - (_spaces(F.element_at(pieces, -1)) - 1) - _spaces(phrase)).alias("last_word"),
             F.array_compact(F.array(*[F.when(F.contains("normal", F.lit(f" {p} ")), F.lit(x)) for p, x in PHRASES.items()])).alias("base"),
-            F.when(F.size("chosen") > 0, placed).alias("placed"),
-            F.when(F.size("chosen") > 0, F.array_compact(F.array(*verified))).alias("verified"),
+            F.when(F.size("verified") > 0, placed).alias("placed"),
+            "verified",
         ),
         "licence-words",
     )
@@ -123,10 +132,11 @@ def _aligned(read: DataFrame, idf: dict[str, float]) -> DataFrame:
     table = F.broadcast(read.sparkSession.range(1).select(F.inline(index)))
     return (
         read.where(F.size("verified") > 0)
-        .select("row", "verified", F.explode("placed").alias("x"))
-        .select("row", "verified", "x.word", "x.at")
-        .join(table, "word")
-        .where(F.array_contains("verified", F.col("template")))
+        .select("row", "placed", F.explode("verified").alias("v"))
+        .select("row", "v.template", "v.words", F.explode("placed").alias("x"))
+        .where(F.array_contains("words", F.col("x.word")))
+        .select("row", "template", "x.word", "x.at")
+        .join(table, ["template", "word"])
         .groupBy("row", "template", "label", (F.col("at") - F.col("position")).alias("start"))
         .agg(F.least(F.sum("share"), F.lit(1.0)).alias("score"))
         .where(F.col("score") >= LEAST_SCORE)

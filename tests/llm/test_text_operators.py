@@ -1,6 +1,7 @@
 """Text operators on small rows built here; every text, address and credential is made up."""
 
 import hashlib
+import itertools
 
 import numpy as np
 import pytest
@@ -171,6 +172,14 @@ def test_licenses(spark, odd):
     assert licenses.scan_licenses(odd).count() == odd.count()
 
 
+def test_two_licenses_in_one_document(spark):
+    pairs = list(itertools.combinations(licenses.TEMPLATES, 2))
+    rows = [(i, f"{a[2]} {text(i, 20)} {b[2]}") for i, (a, b) in enumerate(pairs)]
+    rows += [(i, text(i)) for i in range(len(pairs), 1000)]
+    got = rows_by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [(a[0], b[0]) for i, (a, b) in enumerate(pairs) if not {a[0], b[0]} <= set(got[i].labels.split(","))] == []
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/a?x", "https://a.example.com/en/b#t", "http://example.com", "http://x.net/es/1", "nothing", None, "http://notexample.com/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
