@@ -34,9 +34,10 @@ TEMPLATES = [
     ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     ("cc0", "cc0", "released under cc0 1 0 universal public domain dedication"),
 ]
-#: Rare words that a template is looked up by in a document, and how rare they must be (natural log).
+#: Rare words that a template is looked up by in a document.
 LOOKED_UP = 8
-LEAST_IDF = 1.5
+#: What a word counts at least, so that notices in most documents are still found.
+LEAST_WEIGHT = 0.1
 LEAST_SCORE = 0.6
 
 _APART = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -53,23 +54,22 @@ def _spaces(c: Column) -> Column:
 
 
 def word_rarity(docs: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of every template word over all documents."""
+    """Inverse document frequency of every template word over all documents, and ``LEAST_WEIGHT`` at least."""
     words = sorted({w for _, _, notice in TEMPLATES for w in notice.split()})
     held = F.array_intersect(F.split(_normal("text"), " "), F.array(*map(F.lit, words)))
     # Two numbers per template word, however many documents there are.
     counts = docs.select(F.explode(F.concat(held, F.array(F.lit("")))).alias("word")).groupBy("word").count().collect()
     found = {r["word"]: r["count"] for r in counts}
-    return {w: math.log((found.get("", 0) + 1) / (found.get(w, 0) + 1)) for w in words}
+    return {w: max(LEAST_WEIGHT, math.log((found.get("", 0) + 1) / (found.get(w, 0) + 1))) for w in words}
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Per document: word count, phrase places, labels of both kinds, and the best template's score.
 
     ``docs`` has ``doc_id`` and ``text``. Null and empty texts have no words, no labels and a
-    score of 0. If most documents carry a licence its words are not rare, and only the
-    phrases label them.
+    score of 0.
     """
-    idf = {w: x for w, x in word_rarity(docs).items() if x >= LEAST_IDF}
+    idf = word_rarity(docs)
     read = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _normal("text").alias("normal"))
     places = F.regexp_count("normal", F.lit(_PHRASE))
     pieces = F.split("normal", _PHRASE, -1)
@@ -78,9 +78,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     words = F.split(F.ltrim("normal"), " ")
 
     def sought(i: int, notice: str) -> Column:
-        rare = [F.lit(w) for w in sorted(set(notice.split()) & set(idf), key=lambda w: (-idf[w], w))]
+        rare = [F.lit(w) for w in sorted(set(notice.split()), key=lambda w: (-idf[w], w))]
         # array_intersect keeps the order of its first argument: rarest first.
-        chosen = F.slice(F.array_intersect(F.array(*rare).cast("array<string>"), words), 1, LOOKED_UP)
+        chosen = F.slice(F.array_intersect(F.array(*rare), words), 1, LOOKED_UP)
         return F.struct(F.lit(i).alias("template"), chosen.alias("words"))
 
     verified = F.array_compact(
@@ -122,13 +122,12 @@ def _aligned(read: DataFrame, idf: dict[str, float]) -> DataFrame:
     """(row, more, score): labels of the templates that align with a document, and the best share."""
     postings = []
     for i, (label, _, notice) in enumerate(TEMPLATES):
-        known = {w: idf[w] for w in notice.split() if w in idf}
-        top = sum(sorted(known.values(), reverse=True)[:LOOKED_UP])
-        postings += [(w, i, label, at, idf[w] / top) for at, w in enumerate(notice.split()) if w in idf]
+        top = sum(sorted((idf[w] for w in set(notice.split())), reverse=True)[:LOOKED_UP])
+        postings += [(w, i, label, at, idf[w] / top) for at, w in enumerate(notice.split())]
     index = F.array(*[F.struct(*map(F.lit, p)) for p in postings]).cast(
         "array<struct<word:string,template:int,label:string,position:int,share:double>>"
     )
-    # The index has one row per rare template word.
+    # The index has one row per template word.
     table = F.broadcast(read.sparkSession.range(1).select(F.inline(index)))
     return (
         read.where(F.size("verified") > 0)

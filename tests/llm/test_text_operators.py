@@ -180,6 +180,14 @@ def test_two_licenses_in_one_document(spark):
     assert [(a[0], b[0]) for i, (a, b) in enumerate(pairs) if not {a[0], b[0]} <= set(got[i].labels.split(","))] == []
 
 
+@pytest.mark.parametrize("every", [1, 3])
+def test_license_that_many_documents_carry(spark, every):
+    notice = next(t for label, _, t in licenses.TEMPLATES if label == "bsd")
+    rows = [(i, text(i, 20) + (f" {notice}" if i % every == 0 else "")) for i in range(90)]
+    got = rows_by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(r.labels == ("bsd" if i % every == 0 else "") for i, r in got.items())
+
+
 def test_url_rules(spark):
     urls = ["http://WWW.Example.com/en/a?x", "https://a.example.com/en/b#t", "http://example.com", "http://x.net/es/1", "nothing", None, "http://notexample.com/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
