@@ -7,7 +7,8 @@ A document's score for a language adds up
 * the prior of its host. Hosts with few documents are drawn towards the prior of their
   address suffix, and suffixes towards that of all documents.
 
-The trigram model is fitted on a bounded sample of declared documents. Declarations,
+The trigram model is fitted on a bounded sample of the documents that declare each language,
+so a language is known however small its share is. Declarations,
 hosts and suffixes are counted over all documents by grouped aggregation.
 """
 
@@ -25,8 +26,11 @@ from exceedance.session import ship_package
 
 #: Documents, in expectation, that the trigram model is fitted on.
 TRAINING_DOCUMENTS = 20_000
+#: Documents, in expectation, that each language adds to it at least, if it has so many.
+TRAINING_PER_LANGUAGE = 200
 BUCKET_BITS = 14
-#: A language is declared by at least this share of the training documents.
+#: A language is declared by at least so many documents, or by this share if that is fewer.
+LEAST_DOCUMENTS = 10
 LEAST_SHARE = 0.01
 #: Most that a text may count against a language, in nats.
 TEXT_LIMIT = 20.0
@@ -58,18 +62,22 @@ def _count_by_declaration(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 def fit_trigrams(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Languages, and their log trigram probabilities as one row each.
 
-    ``docs`` has ``declared`` and ``text``. The sample is taken by a hash of the text, so
-    it is the same on every run. ``LEAST_SHARE`` bounds the model to a hundred rows.
+    ``docs`` has ``doc_id``, ``declared`` and ``text``. The sample is taken by a hash of text
+    and doc_id, so it is the same on every run and copies of one text are not taken or left
+    together.
     """
-    share = min(1.0, training_documents / max(1, docs.count()))
-    sample = docs.where("declared IS NOT NULL AND text IS NOT NULL").where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
-    )
-    declared = sample.groupBy("declared").count()
-    least = LEAST_SHARE * (declared.agg(F.sum("count")).first()[0] or 0)
-    languages = sorted(r["declared"] for r in declared.where(F.col("count") >= least).collect())
+    share = training_documents / max(1, docs.count())
+    usable = docs.where("declared IS NOT NULL AND text IS NOT NULL")
+    declared = usable.groupBy("declared").count()
+    least = min(LEAST_DOCUMENTS, LEAST_SHARE * (declared.agg(F.sum("count")).first()[0] or 0))
+    found = {r["declared"]: r["count"] for r in declared.where(F.col("count") >= least).collect()}
+    languages = sorted(found)
+    if not languages:
+        return [], np.zeros((0, 1 << BUCKET_BITS))
+    shares = {x: min(1.0, max(share, TRAINING_PER_LANGUAGE / n)) for x, n in found.items()}
+    below = F.create_map(*[F.lit(v) for x in languages for v in (x, int(shares[x] * 1_000_000) + 1)])
     counts = (
-        sample.where(F.col("declared").isin(languages))
+        usable.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < below[F.col("declared")])
         .select("declared", "text")
         .mapInPandas(_count_by_declaration, "language string, bucket long, n long")
         .groupBy("language", "bucket")

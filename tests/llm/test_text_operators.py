@@ -113,6 +113,15 @@ def test_language_follows_text_then_other_evidence(spark, odd):
     assert language.identify_languages(odd.limit(0)).count() == 0
 
 
+def test_language_with_a_small_share(spark):
+    said = {"en": "the house and the garden with that thing", "de": "das haus und der garten mit dem ding", "fi": "talo ja puutarha jossa on se asia"}
+    rows = [(i, said[k], k, "one.site") for i, k in enumerate(["fi"] * 10 + ["en", "de"] * 995)]
+    rows += [(5000, said["fi"], None, None)]
+    got = rows_by_id(language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert all((got[i].language, got[i].kept) == ("fi", True) for i in [*range(10), 5000])
+    assert (got[10].language, got[11].language) == ("en", "de")
+
+
 def test_personal_data_is_found_and_redacted(spark, odd):
     said = "é ann@mail.example.org, 10.0.0.300, 10.0.0.3, 4111 1111 1111 1111, +1 (22) 333-4444 password=7602ad27cf5550de1c in 2021-03-04"
     docs = spark.createDataFrame([(1, said, 5)], "doc_id long, text string, n_chars int")
