@@ -1,6 +1,7 @@
 """Tool calls of conversations: linked to their results, ordered, checked and serialised.
 
-Calls and results are joined by call identifier. A call may use the result of another; its
+Calls and results are joined by conversation and call identifier, as many logs number the
+calls of each conversation anew. A call may use the result of another; its
 step is its place in that chain, found by pointer jumping, so a chain of a million calls
 takes twenty joins. Arguments are checked against the tool's schema, and each call becomes
 one line of canonical JSON: compact, with sorted keys.
@@ -14,22 +15,27 @@ from pyspark.sql import functions as F
 from exceedance.session import checkpoint_root
 
 
+def _key(call_id: str) -> Column:
+    """A call within its conversation. Unlike columns, fields of a struct also match if both are null."""
+    return F.when(F.col(call_id).isNotNull(), F.struct("conv_id", F.col(call_id).alias("call_id")))
+
+
 def _steps(calls: DataFrame) -> DataFrame:
-    """(call_id, step): 0 for calls that need no other, null for calls that wait for each other."""
-    known = calls.select(F.col("call_id").alias("after"))
-    links = calls.join(known, "after", "left_semi").select("call_id", F.col("after").alias("up"))
+    """(call, step): 0 for calls that need no other, null for calls that wait for each other."""
+    known = calls.select(F.col("call").alias("after"))
+    links = calls.join(known, "after", "left_semi").select("call", F.col("after").alias("up"))
     links = links.withColumn("step", F.lit(1).cast("long")).checkpoint()
     # Each round doubles the distance that a link spans; a link still open after that runs in a circle.
     for _ in range(links.count().bit_length()):
-        above = links.select(F.col("call_id").alias("up"), F.col("up").alias("further"), F.col("step").alias("more"))
+        above = links.select(F.col("call").alias("up"), F.col("up").alias("further"), F.col("step").alias("more"))
         links = (
             links.join(above, "up", "left")
-            .select("call_id", F.col("further").alias("up"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step"))
+            .select("call", F.col("further").alias("up"), (F.col("step") + F.coalesce("more", F.lit(0))).alias("step"))
             .checkpoint()
         )
         if links.where("up IS NOT NULL").isEmpty():
             break
-    return links.select("call_id", F.when(F.col("up").isNull(), F.col("step")).alias("step"), F.lit(True).alias("linked"))
+    return links.select("call", F.when(F.col("up").isNull(), F.col("step")).alias("step"), F.lit(True).alias("linked"))
 
 
 def _fits(value: Column, kind: Column) -> Column:
@@ -55,13 +61,16 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
 
     Returns conv_id, call_id, step, status and json. Status is the first that applies of
     ``no call``, ``circular``, ``unknown tool``, ``invalid arguments``, ``unanswered`` and
-    ``ok``. Of rows that repeat a call_id the smallest counts; rows without one
-    can't be linked and go. ``after`` without such a call is ignored.
+    ``ok``. Of rows that repeat a call_id within a conversation the smallest counts;
+    rows without one can't be linked and go. ``after`` without such a call in the
+    conversation is ignored.
     """
     checkpoint_root(calls.sparkSession)
-    first = F.min(F.struct("conv_id", "name", "arguments", "after")).alias("x")
-    calls = calls.where("call_id IS NOT NULL").groupBy("call_id").agg(first).select("call_id", "x.*").checkpoint()
-    answers = results.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct("content", "conv_id")).alias("answer"))
+    first = F.min(F.struct("name", "arguments", "after")).alias("x")
+    calls = calls.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(first).select("conv_id", "call_id", "x.*")
+    calls = calls.withColumns({"call": _key("call_id"), "after": _key("after")}).checkpoint()
+    answers = results.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(F.min(F.struct("content")).alias("answer"))
+    answers = answers.select(_key("call_id").alias("call"), "answer")
     schemas = tools.groupBy("name").agg(F.collect_list(F.struct("argument", "type", "required")).alias("schema"))
 
     given = F.from_json("arguments", "map<string,variant>")
@@ -80,17 +89,17 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     )
     line = F.to_json(F.struct(parsed.alias("arguments"), "call_id", "name", F.col("answer.content").alias("result")))
     linked = (
-        calls.join(answers, "call_id", "left")
-        .join(_steps(calls), "call_id", "left")
+        calls.join(answers, "call", "left")
+        .join(_steps(calls), "call", "left")
         .join(schemas, "name", "left")
         .withColumn("given", given)
         .select("conv_id", "call_id", F.when(F.col("linked"), F.col("step")).otherwise(0).alias("step"), status.alias("status"), line.alias("json"))
     )
-    stray = answers.join(calls, "call_id", "left_anti").select(
-        F.col("answer.conv_id").alias("conv_id"),
-        "call_id",
+    stray = answers.join(calls, "call", "left_anti").select(
+        "call.conv_id",
+        "call.call_id",
         F.lit(None).cast("long").alias("step"),
         F.lit("no call").alias("status"),
-        F.to_json(F.struct("call_id", F.col("answer.content").alias("result"))).alias("json"),
+        F.to_json(F.struct("call.call_id", F.col("answer.content").alias("result"))).alias("json"),
     )
     return linked.unionByName(stray)

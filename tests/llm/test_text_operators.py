@@ -232,3 +232,16 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         "f": (0, "unknown tool"), "g": (0, "invalid arguments"), "z": (None, "no call"),
     }
     assert got["a"].json == '{"arguments":{"n":{"a":[2],"b":1},"q":"x"},"call_id":"a","name":"find","result":"r1"}'
+
+
+def test_conversations_may_use_the_same_call_ids(spark):
+    calls = [(c, f"call_{i}", "find", f'{{"q":"{c}"}}', f"call_{i - 1}" if i else None) for c in (1, 2, None) for i in range(2)]
+    results = [(c, "call_0", f"result {c}") for c in (1, 2, None)] + [(3, "call_0", "stray")]
+    got = tool_calls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id long, call_id string, name string, arguments string, after string"),
+        spark.createDataFrame(results, "conv_id long, call_id string, content string"),
+        spark.createDataFrame([("find", "q", "string", True)], "name string, argument string, type string, required boolean"),
+    ).collect()
+    expected = {(c, f"call_{i}", i, "unanswered" if i else "ok") for c in (1, 2, None) for i in range(2)} | {(3, "call_0", None, "no call")}
+    assert len(got) == 7 and {(r.conv_id, r.call_id, r.step, r.status) for r in got} == expected
+    assert all(f'"result":"result {r.conv_id}"' in r.json for r in got if r.status == "ok")
