@@ -242,6 +242,26 @@ def _newton_local(x: np.ndarray, y: np.ndarray, s: np.ndarray, kind: str, c: flo
     return theta
 
 
+def logistic_fit(x: np.ndarray, positive: np.ndarray, start: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Balanced logistic regression (C = 1) on rows in memory, by Newton steps from ``start``; needs both classes."""
+    xt, y = np.hstack([x, np.ones((len(x), 1))]), np.where(positive, 1.0, -1.0)
+    s = len(y) / (2.0 * np.where(positive, positive.sum(), (~positive).sum()))
+    ridge = np.append(np.ones(x.shape[1]), 0.0)
+    value = lambda t: float(s @ _loss("logistic", y * (xt @ t), None)[0] + 0.5 * (ridge * t) @ t)
+    theta, now = start, value(start)
+    for _ in range(max_iter):
+        _, d1, d2 = _loss("logistic", y * (xt @ theta), None)
+        step = -np.linalg.solve((xt * (s * d2)[:, None]).T @ xt + np.diag(ridge) + 1e-12 * np.eye(len(theta)), xt.T @ (s * d1 * y) + ridge * theta)
+        after = value(theta + step)
+        while after > now + 1e-12 * abs(now) and np.abs(step).max() > 1e-14:
+            step = step / 2
+            after = value(theta + step)
+        theta, now = theta + step, after
+        if np.abs(step).max() < 1e-10 * max(1.0, np.abs(theta).max()):
+            break
+    return theta
+
+
 def _fit_whole_groups(data: DataFrame, keys: list[str], kind: str, c: float, reg: float) -> DataFrame:
     key_fields = _key_fields(data, keys)
     schema = T.StructType(key_fields + [T.StructField("_theta", T.ArrayType(T.DoubleType()))])

@@ -33,7 +33,11 @@ def _stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _usable(spark: SparkSession, root: str) -> DataFrame:
-    stats = _stats(spark, root)
+    return usable_rows(_stats(spark, root))
+
+
+def usable_rows(stats: DataFrame) -> DataFrame:
+    """Hours with all rolling statistics and a known value 24 hours later."""
     cond = F.col("future_pm25").isNotNull()
     for c in S.ROLLING_STATS:
         cond = cond & F.col(c).isNotNull()

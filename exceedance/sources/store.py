@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from exceedance.session import work_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -59,3 +61,11 @@ def latest_pointer(spark: SparkSession, folder: str) -> str:
     text = reader.readLine()
     reader.close()
     return text
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared working folder and read back, for frames that several steps read."""
+    spark = df.sparkSession
+    path = f"{work_dir(spark, purpose)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
