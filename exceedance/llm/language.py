@@ -118,11 +118,30 @@ def _drawn(sums: str, rows: str, towards: Column) -> Column:
     return F.zip_with(sums, towards, lambda s, p: (s + BORROWED * p) / (F.col(rows) + BORROWED))
 
 
+def language_code(declared: Column) -> Column:
+    """The language of a declaration such as ``EN``, ``en-US`` or ``en_GB.UTF-8``: ``en``. Blank ones are null."""
+    return F.nullif(F.lower(F.regexp_extract(declared, r"^\s*([^\s_.@-]+)", 1)), F.lit(""))
+
+
+def page_texts(pages: DataFrame) -> DataFrame:
+    """Web pages (page_id, url, html) as documents: text without markup, the declared markup language and the host.
+
+    Hosts come in lower case, without user and port. Missing parts are null.
+    """
+    host = F.lower(F.regexp_extract("url", r"://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    text = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    lang = F.regexp_extract("html", r"(?is)<html\b[^>]*?\slang\s*=\s*[\"']?([^\"'\s>]+)", 1)
+    return pages.select(
+        F.col("page_id").alias("doc_id"), text.alias("text"), F.nullif(lang, F.lit("")).alias("lang"), F.nullif(host, F.lit("")).alias("source")
+    )
+
+
 def identify_languages(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Per document: doc_id, language, posterior, declared and kept.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` (the declared language) and ``source`` (the
-    host); other columns are ignored. A missing declaration or host gives no evidence, and
+    host); other columns are ignored. Declarations that differ in case or region are one
+    language. A missing declaration or host gives no evidence, and
     an empty text leaves the decision to the others. Ties go to the first language in
     alphabetical order. Without any declared document there is no language to choose:
     language and posterior are null and every document is kept.
@@ -130,7 +149,7 @@ def identify_languages(docs: DataFrame, training_documents: int = TRAINING_DOCUM
     spark = docs.sparkSession
     ship_package(spark)
     rows = docs.select(
-        "doc_id", F.col("lang").alias("declared"), F.col("source").alias("host"), F.col("text").cast("binary").alias("text")
+        "doc_id", language_code(F.col("lang")).alias("declared"), F.col("source").alias("host"), F.col("text").cast("binary").alias("text")
     )
     languages, model = fit_trigrams(rows, training_documents)
     if not languages:

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import re
 
 import numpy as np
 import pytest
@@ -122,6 +123,82 @@ def test_language_with_a_small_share(spark):
     assert (got[10].language, got[11].language) == ("en", "de")
 
 
+def test_spellings_of_one_declared_language(spark):
+    said = {"en": "the house and the garden with that thing", "de": "das haus und der garten mit dem ding"}
+    ways = ["en", "EN", "en-US", " en_GB"]
+    rows = [(i, said["en"], ways[i % 4], "one") for i in range(90)] + [(i, said["de"], "de", "one") for i in range(90, 120)]
+    got = rows_by_id(language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")))
+    assert all((got[i].language, got[i].declared, got[i].kept) == ("en", "en", True) for i in range(90))
+    assert all((got[i].language, got[i].kept) == ("de", True) for i in range(90, 120))
+
+
+def test_address_suffix_decides_pages_without_text(spark):
+    """Made-up pages; the last two have nothing but an address."""
+    said = {"fr": "la maison et le jardin avec cette chose", "de": "das haus und der garten mit dem ding"}
+    page = lambda k: f"<!DOCTYPE html><HTML class=x lang='{k}-XX'><style>p {{}}</style><p>{said[k]}</p></html>"
+    rows = [(i, f"https://www.site{i % 40}.{k}:80/a?b", page(k)) for i, k in enumerate(["fr", "de"] * 100)]
+    rows += [(500, "http://me@New.FR/x", None), (501, "http://new.de", "<p></p>"), (502, None, "")]
+    pages = language.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    first = pages.where("doc_id = 0").first()
+    assert (first.text.split(), first.lang, first.source) == (said["fr"].split(), "fr-XX", "www.site0.fr")
+    got = rows_by_id(language.identify_languages(pages))
+    assert (got[0].language, got[1].language, got[500].language, got[501].language) == ("fr", "de", "fr", "de")
+
+
+def plain_personal_data(text):
+    """Spans of the checked kinds, by Python's patterns and plain checks."""
+
+    def luhn(digits):
+        return sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    found = [(m.start(), i, m.end(), kind) for i, (kind, (p, valid)) in enumerate(kinds.items()) for m in re.finditer(p, text) if valid(m[0])]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+
+def test_checked_kinds_equal_plain_patterns(spark):
+    """Texts put together at random from pieces of all kinds, so that matches touch, overlap and fail."""
+    rng = np.random.default_rng(8)
+    pieces = ["4111 1111 1111 1111", "5500-0000-0000-0004", "10.0.0.3", "1.2.3.4.5", "999.1.1.1", "+1 (22) 333-4444", "+44 20 7946 0958", "a@b.co",
+              "x.y+z@mail.example", "@", "é", "😀", " ", " ", ".", "-", "+", "7", "12", "(", "word", "\n"]
+    texts = ["".join(rng.choice(pieces, int(rng.integers(0, 25)))) for _ in range(600)] + [None, "", "1 " * 30_000 + "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.personal_data_report(docs).collect():
+        expected = plain_personal_data(texts[r.doc_id] or "")
+        assert r.base_sha256 == hashlib.sha256(expected.encode()).hexdigest(), texts[r.doc_id][:500]
+        assert r.n_card == expected.count("card") and set(expected.split(",")) <= {*r.spans.split(","), ""}
+
+
+def test_a_number_beside_a_phone_number_is_left(spark):
+    docs = spark.createDataFrame([(1, "as in 2021 555-123-4567, call 555-123-4567 18"), (2, "1 22 " * 50_000 + "3x")], "doc_id long, text string")
+    got = rows_by_id(personal_data.redacted(docs))
+    assert got[1].text == "as in 2021 [NUMBER], call [NUMBER] 18" and got[2].text == "1 22 " * 50_000 + "3x"
+
+
+def test_marks_of_overlapping_spans(spark, monkeypatch):
+    """Redaction against cutting the text span by span, with spans given at random."""
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(40):
+        text = "".join(rng.choice(list("abé😀 \n"), int(rng.integers(0, 5000))))
+        starts = rng.integers(0, len(text), int(rng.integers(0, 9))).tolist() if text else []
+        rows.append((i, text, sorted((s, 0, min(len(text), s + int(rng.integers(1, 1500))), "ip") for s in starts)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, given array<struct<start:int,rank:int,end:int,kind:string>>")
+    monkeypatch.setattr(personal_data, "with_personal_data", lambda d: d.withColumn("found", F.col("given")))
+    for r in personal_data.redacted(docs).collect():
+        at, out = 0, ""
+        for start, _, end, _ in r.given:
+            out += rows[r.doc_id][1][at:start] + "[IP]" if start >= at else ""
+            at = max(at, end)
+        assert r.text == out + rows[r.doc_id][1][at:]
+
+
 def test_personal_data_is_found_and_redacted(spark, odd):
     said = "é ann@mail.example.org, 10.0.0.300, 10.0.0.3, 4111 1111 1111 1111, +1 (22) 333-4444 password=7602ad27cf5550de1c in 2021-03-04"
     docs = spark.createDataFrame([(1, said, 5)], "doc_id long, text string, n_chars int")
