@@ -109,13 +109,13 @@ def split_audit(flagged: DataFrame, key: str = "station_id", ts: str = "ts", tar
     )
 
 
-def assert_clean_audit(audit: DataFrame, key: str = "station_id") -> DataFrame:
-    """Strict mode: the audit, failing the job when a partition is empty or leaks.
+def assert_clean_audit(audit: DataFrame, key: str = "station_id", allow_empty: bool = False) -> DataFrame:
+    """Strict mode: the audit, failing the job when a partition leaks or, unless allowed, is empty.
 
     Partition overlap is covered by ``leak`` together with the time order of the
     split: a kept row's target may never reach the next partition's first hour.
     """
-    bad = (F.col("leak") | F.col("empty"))
+    bad = F.col("leak") if allow_empty else F.col("leak") | F.col("empty")
     msg = F.concat(F.lit("split audit failed for "), F.col(key).cast("string"), F.lit(" "), F.col("partition"))
     # A filter is evaluated whatever columns are read later; an unused column would be pruned.
     return audit.filter(F.when(bad, F.raise_error(msg).cast("boolean")).otherwise(F.lit(True)))

@@ -1,6 +1,5 @@
 """End-to-end model comparisons: grid search, model comparison, learning curves,
-kernel ablation with its verdict, the multi-task band benchmark, band
-recommendations and the two-stage benchmark.
+the multi-task band benchmark and the two-stage benchmark.
 
 All model settings of a job are fitted together (the setting is a grouping key),
 evaluation is grouped aggregates over score tables, and selection is a window
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from exceedance.operators import candidates as CD
 from exceedance.operators import compare as C
-from exceedance.operators import kernels as K
 from exceedance.operators import metrics as MT
 from exceedance.operators import models as M
 from exceedance.operators import selection as SL
@@ -43,9 +41,6 @@ COMPARE_GRID = [
     Cand("fidelity_z_r1", "hinge", "phi:z:1:linear"),
     Cand("fidelity_zz_r2", "hinge", "phi:zz:2:linear"),
 ]
-KERNEL_SETTINGS = [("z", 1, "linear"), ("zz", 1, "linear"), ("zz", 2, "linear"), ("zz", 2, "full")]
-CONTROL = ("z", 1, "linear")
-BASELINES = [Cand("logistic", "logistic"), Cand("svm_linear", "hinge"), Cand("svm_rbf", "hinge", "rbf")]
 
 
 def _encoded(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -120,117 +115,8 @@ def cv_learning_curve(spark: SparkSession, root: str, fractions=(0.1, 0.325, 0.5
     )
 
 
-# ---------------------------------------------------------------- kernel ablation
-
-def _setting_label(fmap: str, reps: int, pairs: str) -> str:
-    return f"{fmap}_r{reps}_{pairs}"
-
-
-def _kernel_grid() -> list[Cand]:
-    return [Cand(f"fidelity_{_setting_label(*s)}", "hinge", f"phi:{s[0]}:{s[1]}:{s[2]}") for s in KERNEL_SETTINGS]
-
-
-def _kernel_structure(train: DataFrame) -> DataFrame:
-    """Alignment and class contrast of each train kernel per group and setting, from phi moments."""
-    checkpoint_root(train.sparkSession)
-    out = None
-    for s in KERNEL_SETTINGS:
-        phi = K.fidelity_features(train, "x", *s).checkpoint(eager=True)
-        mom = K.phi_moments(phi, GROUP)
-        al = K.alignment(mom, K.gram(mom, GROUP), GROUP)
-        cc = K.class_contrast(mom, GROUP)
-        t = al.join(cc, GROUP).select(*GROUP, F.lit(f"fidelity_{_setting_label(*s)}").alias("model"), "alignment",
-                                      F.col("contrast").alias("contrast"))
-        out = t if out is None else out.unionByName(t)
-    return out
-
-
-def _ablation(spark: SparkSession, root: str, min_delta: float = 0.02, replicates: int = 1000):
-    train, val, test = _encoded(spark, root)
-    kgrid = _kernel_grid()
-    run = [*GROUP, "model", "cand"]
-    checkpoint_root(spark)
-    # score tables are small (rows x settings) and feed several consumers: materialise each once
-    val_ev = CD.evaluate(CD.fit_grid(train, val, GROUP, kgrid), run).checkpoint(eager=True)
-    structure = _kernel_structure(train)
-    ranked = val_ev.join(structure, [*GROUP, "model"], "left")
-    order = Window.partitionBy("study", "seed").orderBy(F.desc_nulls_last("ap"), F.desc_nulls_last("recall_at_f2"),
-                                                       F.desc_nulls_last("alignment"), "config_id", "cand")
-    ranked = ranked.withColumn("rank", F.row_number().over(order)).checkpoint(eager=True)
-    winner = ranked.filter("rank = 1").select("study", "seed", "config_id", F.col("model").alias("winner"))
-    base_ev = CD.evaluate(CD.fit_grid(train, val, GROUP, BASELINES), run).checkpoint(eager=True)
-    bw = Window.partitionBy(*GROUP).orderBy(F.desc_nulls_last("ap"), "cand")
-    best_base = base_ev.withColumn("_r", F.row_number().over(bw)).filter("_r = 1").select(*GROUP, F.col("model").alias("baseline"))
-    finalists_grid = kgrid + BASELINES + [Cand("prior", "prior")]
-    test_scores = CD.fit_grid(train.join(winner, ["study", "seed", "config_id"], "left_semi"),
-                              test.join(winner, ["study", "seed", "config_id"], "left_semi"), GROUP, finalists_grid
-                              ).checkpoint(eager=True)
-    roles = winner.join(best_base, GROUP).select(
-        *GROUP, F.explode(F.array(
-            F.struct(F.lit("winner").alias("role"), F.col("winner").alias("model")),
-            F.struct(F.lit("control").alias("role"), F.lit(f"fidelity_{_setting_label(*CONTROL)}").alias("model")),
-            F.struct(F.lit("best_baseline").alias("role"), F.col("baseline").alias("model")),
-            F.struct(F.lit("prior").alias("role"), F.lit("prior").alias("model")),
-        )).alias("_r")).select(*GROUP, "_r.role", "_r.model")
-    picked = test_scores.join(roles, [*GROUP, "model"])
-    test_ev = CD.evaluate(picked, [*GROUP, "role", "model"])
-    val_ap = val_ev.select(*GROUP, "model", F.col("ap").alias("val_ap")).unionByName(
-        base_ev.select(*GROUP, "model", F.col("ap").alias("val_ap")))
-    finalists = test_ev.join(val_ap, [*GROUP, "model"], "left").select(
-        *GROUP, "role", "model", "val_ap", F.col("ap").alias("test_ap"), F.col("auroc").alias("test_auroc"))
-    thr = MT.best_threshold(picked, [*GROUP, "role"], 2.0, "score", "target").select(*GROUP, "role", "threshold")
-    cut = picked.join(thr, [*GROUP, "role"]).withColumn("pred", (F.col("score") >= F.col("threshold")).cast("int"))
-    a = cut.filter("role = 'winner'").select(*GROUP, "position", F.col("target").alias("y_true"),
-                                            F.col("score").alias("score_a"), F.col("pred").alias("pred_a"))
-    b = cut.filter("role = 'best_baseline'").select(*GROUP, "position", F.col("score").alias("score_b"),
-                                                   F.col("pred").alias("pred_b"))
-    pairs = a.join(b, [*GROUP, "position"]).checkpoint(eager=True)
-    boot = C.bootstrap_delta(pairs, GROUP, ["position"], replicates, 42)
-    prevalence = test.groupBy(*GROUP).agg(F.avg(F.col("target").cast("double")).alias("prevalence"))
-    win_struct = ranked.filter("rank = 1").select(*GROUP, "alignment", "contrast")
-    win_ap = finalists.filter("role = 'winner'").select(*GROUP, F.col("model").alias("winner"), "test_ap")
-    verdict = (boot.join(win_ap, GROUP).join(prevalence, GROUP).join(win_struct, GROUP, "left")
-               .withColumn("verdict", C.ablation_verdict_expr(F.col("mean"), F.col("ci_low"), F.lit(min_delta), F.col("test_ap"),
-                                                              F.col("prevalence"), F.col("alignment"), F.col("contrast"))))
-    verdict = verdict.select(*GROUP, "winner", "test_ap", "prevalence", "alignment", "contrast", F.col("mean").alias("delta_ap_mean"),
-                             F.col("std").alias("delta_ap_std"), "ci_low", "ci_high", "effective_replicates", "verdict")
-    return ranked, finalists, verdict
-
-
-def kernel_ablation(spark: SparkSession, root: str) -> DataFrame:
-    """Validation ranking of dimension x scaler x map x depth configurations and the test of the finalists."""
-    _, finalists, _ = _ablation(spark, root)
-    return finalists
-
-
-def ablation_verdict(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict on the winning kernel configuration: uninformative, gain, non-generalising or better representation."""
-    _, _, verdict = _ablation(spark, root)
-    return verdict
-
-
 # ---------------------------------------------------------------- band tasks
 
-BAND_TASK = {"Good": "good_vs_moderate", "Moderate": "good_vs_moderate", "Unhealthy_Sensitive": "bad",
-             "Unhealthy": "bad", "Very_Unhealthy": "extreme", "Hazardous": "extreme"}
-
-
-def band_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Each health band, its task and the best model for that task by mean test AP; bands without results drop out.
-
-    The encoded samples carry the extreme-event task, so bands mapped to other
-    tasks appear only when results for those tasks are supplied.
-    """
-    results = compare_models(spark, root).groupBy("model").agg(F.avg("ap").alias("mean_ap")).withColumn(
-        "task", F.lit("extreme"))
-    best = results.withColumn("_r", F.row_number().over(Window.partitionBy("task").orderBy(F.desc_nulls_last("mean_ap"), "model")))
-    best = best.filter("_r = 1").drop("_r")
-    mapping = spark.createDataFrame(list(BAND_TASK.items()), "band string, task string")
-    bands = read_table(spark, root, "aqi_bands").select("band_id", "band", "label")
-    return bands.join(F.broadcast(mapping), "band").join(best, "task").select(
-        "band_id", "band", "label", "task", F.col("model").alias("best_model"), "mean_ap")
-
-
 MULTI_GRID = [Cand("prior", "prior"), Cand("logistic", "logistic"), Cand("svm_linear", "hinge"),
               Cand("svm_rbf", "hinge", "rbf"), Cand("knn", "knn")]
 

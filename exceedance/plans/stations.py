@@ -48,12 +48,13 @@ def _split(spark: SparkSession, root: str) -> DataFrame:
     return P.temporal_split(_usable(spark, root))
 
 
-def _flagged(spark: SparkSession, root: str) -> DataFrame:
+def flagged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Split rows with ``kept``, false where the purge takes them out."""
     return P.purge_flags(_split(spark, root))
 
 
 def _labelled(spark: SparkSession, root: str) -> DataFrame:
-    kept = _flagged(spark, root).filter("kept").drop("_first_val", "_first_test", "_next", "kept")
+    kept = flagged_rows(spark, root).filter("kept").drop("_first_val", "_first_test", "_next", "kept")
     return P.percentile_label(kept)
 
 
@@ -119,9 +120,13 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     return _split(spark, root).select("station_id", "ts", "position", "partition")
 
 
-def split_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Purge counts, boundaries and leak flags per station and partition."""
-    return P.split_audit(_flagged(spark, root))
+def split_audit(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Purge counts, boundaries and leak flags per station and partition.
+
+    With ``strict``, reading the result fails if a partition is empty or leaks.
+    """
+    audit = P.split_audit(flagged_rows(spark, root))
+    return P.assert_clean_audit(audit) if strict else audit
 
 
 def percentile_label(spark: SparkSession, root: str) -> DataFrame:
@@ -134,17 +139,17 @@ def partition_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.partition_profile(_labelled(spark, root))
 
 
+PURGED_COLUMNS = ["station_id", "ts", "feature_ts", "target_ts", *S.ROLLING_STATS, "future_pm25", "partition", "threshold", "target"]
+
+
 def prepare_purged_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Labelled, purged rolling-statistics table used by the two-stage benchmark."""
-    return _labelled(spark, root).select(
-        "station_id", "ts", "feature_ts", "target_ts", *S.ROLLING_STATS,
-        "future_pm25", "partition", "threshold", "target",
-    )
+    return _labelled(spark, root).select(*PURGED_COLUMNS)
 
 
 def approx_percentile_label(spark: SparkSession, root: str) -> DataFrame:
     """Per-station threshold from a bounded-memory approximate train quantile."""
-    kept = _flagged(spark, root).filter("kept")
+    kept = flagged_rows(spark, root).filter("kept")
     return P.approx_percentile_label(kept)
 
 

@@ -127,6 +127,18 @@ ENCODED_SAMPLES_SCHEMA = T.StructType(
     ]
 )
 
+COMPONENT_SAMPLES_SCHEMA = T.StructType(
+    [
+        T.StructField("sample_id", T.LongType()),
+        T.StructField("study", T.StringType()),
+        T.StructField("partition", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("future_pm25", T.DoubleType()),
+        T.StructField("target", T.IntegerType()),
+        T.StructField("pc", T.ArrayType(T.DoubleType())),
+    ]
+)
+
 SCHEMAS = {
     "observations": OBSERVATIONS_SCHEMA,
     "stations": STATIONS_SCHEMA,
@@ -135,6 +147,7 @@ SCHEMAS = {
     "predictions": PREDICTIONS_SCHEMA,
     "selection_runs": SELECTION_RUNS_SCHEMA,
     "encoded_samples": ENCODED_SAMPLES_SCHEMA,
+    "component_samples": COMPONENT_SAMPLES_SCHEMA,
 }
 
 

@@ -7,10 +7,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from exceedance.plans import storage
+from exceedance.plans import selection_sql, station_sql, stations, storage
 from exceedance.sources import files as FS
 from exceedance.sources import merge as G
 from exceedance.tables import OBSERVATIONS_SCHEMA, STATIONS_SCHEMA
+from tests.oracle import assert_same, duck
 
 T0 = dt.datetime(2024, 6, 1)
 
@@ -134,3 +135,25 @@ def test_results_survive_a_failed_write(spark, tmp_dir):
     with pytest.raises(Exception, match="stopped"):
         storage.store_results(spark, {"scores": failing}, tmp_dir)
     assert FS.read_versioned(spark, f"{tmp_dir}/scores").count() == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["ingest_observations", "prepare_purged_dataset", "freeze_selection"])
+def test_stored_tables_match_sql(spark, data_root, folder, name):
+    root = os.path.join(data_root, folder)
+    sql = {**vars(station_sql), **vars(selection_sql)}[name.upper() + "_SQL"]
+    assert_same(getattr(storage, name)(spark, root), duck(root), sql)
+
+
+def test_purged_data_is_stored_with_its_audit_and_never_leaks(spark, sf001, tmp_dir):
+    flagged = stations.flagged_rows(spark, sf001).cache()
+    rows = storage.publish_purged(flagged, tmp_dir)
+    audit, labels = (FS.read_versioned(spark, f"{tmp_dir}/{t}") for t in ("audit", "labels"))
+    assert audit.where("partition = 'test'").count() >= labels.count() == rows.select("station_id").distinct().count()
+    assert audit.agg({"rows_after": "sum"}).first()[0] >= rows.count() > 0
+    before = rows.count()
+    with pytest.raises(Exception, match="split audit failed"):
+        storage.publish_purged(flagged.withColumn("kept", F.lit(True)), tmp_dir)
+    assert FS.read_versioned(spark, f"{tmp_dir}/rows").count() == before
+    with pytest.raises(Exception, match="split audit failed"):
+        stations.split_audit(spark, sf001, strict=True).collect()
