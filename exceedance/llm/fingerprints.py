@@ -1,9 +1,10 @@
 """Document fingerprints: Merkle trees over sections, paragraphs and short pieces.
 
 Sections end at blank lines and paragraphs at line ends; a paragraph is cut at sentence
-ends, or after 64 characters. A fingerprint starts with the root, a digest of everything
-below, so equal roots mean equal texts. The branches follow: sections between ``|``,
-paragraphs between ``.``, eight hex digits for each piece. Two fingerprints are compared
+ends, or after 64 characters. Each node is a digest of the nodes below it. A fingerprint
+starts with the root, so equal roots mean equal texts. The branches follow: sections between
+``|``, paragraphs between ``.``, sixteen hex digits for each piece; they are all that the root
+is made of, so anyone can check it. Two fingerprints are compared
 from the top: equal branches are done with, and those that differ lead to the edits.
 """
 
@@ -23,19 +24,28 @@ from exceedance.llm.staging import read_text_table, staged
 from exceedance.session import ship_package
 
 _PIECES = re.compile(r"[^.!?]{1,64}[.!?]*|[.!?]+")
-#: Documents are put in order within blocks of this many consecutive ids.
-IDS_PER_BLOCK = 4096
+#: Hex digits of a piece.
+DIGITS = 16
+#: Documents are put in order within ranges of ids that hold about so many of them.
+DOCUMENTS_PER_BLOCK = 4096
+
+
+def root_of(branches: str) -> str:
+    """The root over serialised branches: digests of pieces, then paragraphs, then sections."""
+    sections = []
+    for section in branches.split("|"):
+        paragraphs = b"".join([hashlib.md5(p.encode()).digest() for p in section.split(".")])
+        sections.append(hashlib.md5(paragraphs).digest())
+    return hashlib.sha256(b"".join(sections)).hexdigest()[:32]
 
 
 def fingerprint(text: str) -> str:
     """The serialised tree of a text."""
     sections = []
     for section in text.split("\n\n"):
-        paragraphs = ("".join([xxhash.xxh32_hexdigest(p) for p in _PIECES.findall(line)]) for line in section.split("\n"))
-        sections.append(".".join(paragraphs))
+        sections.append(".".join(["".join([xxhash.xxh3_64_hexdigest(p) for p in _PIECES.findall(line)]) for line in section.split("\n")]))
     branches = "|".join(sections)
-    nodes = "".join(hashlib.md5(s.encode()).hexdigest() for s in sections)
-    return hashlib.sha256((nodes + hashlib.md5(text.encode()).hexdigest()).encode()).hexdigest()[:32] + ":" + branches
+    return root_of(branches) + ":" + branches
 
 
 def _unshared(a: list[str], b: list[str]) -> tuple[list[str], list[str]]:
@@ -45,7 +55,7 @@ def _unshared(a: list[str], b: list[str]) -> tuple[list[str], list[str]]:
 
 
 def _pieces(paragraphs: list[str]) -> list[str]:
-    return [p[i : i + 8] for p in paragraphs for i in range(0, len(p), 8)]
+    return [p[i : i + DIGITS] for p in paragraphs for i in range(0, len(p), DIGITS)]
 
 
 def likeness(a: str, b: str) -> float:
@@ -53,7 +63,7 @@ def likeness(a: str, b: str) -> float:
     if a == b:
         return 1.0
     left, right = a[33:].split("|"), b[33:].split("|")
-    total = sum(len(s) - s.count(".") for s in left + right) // 8
+    total = sum(len(s) - s.count(".") for s in left + right) // DIGITS
     left, right = _unshared(left, right)
     left, right = _unshared([p for s in left for p in s.split(".")], [p for s in right for p in s.split(".")])
     left, right = _unshared(_pieces(left), _pieces(right))
@@ -92,12 +102,14 @@ def _compared(texts: pd.Series, following: pd.Series) -> pd.DataFrame:
 def with_next_text(docs: DataFrame) -> DataFrame:
     """(doc_id, text, next_text) where the next document has the next smaller id; after the last comes the first.
 
-    Ids are ordered within blocks of consecutive ids, and only one row per block takes part
-    in the order of the blocks. Null texts count as empty. Documents without an id come last;
+    Ids are ordered within blocks, ranges of ids that are as wide as the ids are sparse, and only
+    one row per block takes part in the order of the blocks. Null texts count as empty. Documents without an id come last;
     equal ids are ordered by text.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    block = F.coalesce(F.floor(F.col("doc_id") / IDS_PER_BLOCK), F.lit(-(2**62))).cast("long")
+    ids = rows.agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("doc_id").alias("n")).first()
+    width = max(1.0, ((ids["most"] or 0) - (ids["least"] or 0) + 1) * DOCUMENTS_PER_BLOCK / max(1, ids["n"]))
+    block = F.coalesce(F.floor(F.col("doc_id") / width), F.lit(-(2**63))).cast("long")
     rows = rows.withColumn("block", block)
     # The last row of a block goes on with the first of the next. The list of first ids is
     # written, so its size is known and Spark broadcasts it only if it is small; texts are

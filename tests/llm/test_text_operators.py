@@ -248,6 +248,25 @@ def test_fingerprints_locate_edits(spark, odd):
     assert fingerprints.fingerprint_report(odd).count() == odd.count()
 
 
+def test_fingerprints_of_sparse_ids_against_plain_edits(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_BLOCK", 7)
+    rng = np.random.default_rng(9)
+    ids = [int(i) for i in rng.integers(-(2**62), 2**62, 60)] + list(range(40))
+    texts = [None, "", "\n\n\n", *("".join(rng.choice(list("ab. é😀\n"), int(rng.integers(0, 300)))) for _ in ids[3:])]
+    texts[9] = texts[8]
+    got = rows_by_id(fingerprints.fingerprint_report(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")))
+    order = sorted(zip(ids, (t or "" for t in texts)), reverse=True)
+    for (i, own), (_, after) in zip(order, order[1:] + order[:1]):
+        r, half = got[i], len(own) // 2
+        edited = own[: len(own) - half] + after[:half]
+        assert (r.n_chars, r.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
+        root, branches = r.fingerprint.split(":")
+        assert root == fingerprints.root_of(branches)
+        assert (r.fingerprint == r.edited_fingerprint) == (own == edited) == (r.near_edited == 1)
+        assert 0 <= r.near_next <= 1 and (r.near_next == 1) == (own == after)
+    assert got[ids[8]].fingerprint == got[ids[9]].fingerprint
+
+
 def test_licenses(spark, odd):
     rows = [(i, text(i)) for i in range(30)]
     rows += [(50, "x. Licensed under the Apache-License, Version 2.0."), (51, "Licensed under CC BY-NC 4.0"), (52, "the mit licenses")]
