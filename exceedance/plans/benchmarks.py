@@ -157,18 +157,25 @@ def multi_task_benchmark(spark: SparkSession, root: str, seeds=(42, 7, 13), trai
 FAMILY = {"logistic": ("logistic", "raw"), "svm_linear": ("hinge", "raw"), "svm_rbf": ("hinge", "rbf")}
 
 
-def two_stage_benchmark(spark: SparkSession, root: str, replicates: int = 200) -> DataFrame:
+def model_inputs() -> F.Column:
+    """The view that a model's feature group names: all statistics, or the first 2 or 4 components."""
+    group = F.col("feature_group")
+    return F.when(group == "full", F.col("full")).when(group == "pca2", F.slice("pca", 1, 2)).when(group == "pca4", F.col("pca"))
+
+
+def two_stage_benchmark(spark: SparkSession, root: str, replicates: int = 1000) -> DataFrame:
     """Frozen validation settings refitted per station, seed and train size, scored on the fixed test set,
     each model compared with the prior and logistic baselines by a block bootstrap of AP."""
     frozen = SL.freeze_selection(read_table(spark, root, "selection_runs"))
     checkpoint_root(spark)
     # the feature pipeline is a deep plan; cutting it once keeps every later fit's plan small
-    views = representations.paired_views(representations._rows(spark, root)).checkpoint(eager=True)
+    views = representations.paired_views(representations._rows(spark, root), k=4).checkpoint(eager=True)
     classical = frozen.filter(F.col("model_family").isin(*FAMILY)).select(
-        F.col("study").alias("station"), "model_id", "model_family", "feature_group", "c", "class_weight", "threshold")
+        F.col("study").alias("station"), "model_id", "model_family", "feature_group", "c", "class_weight", "threshold",
+        F.col("gamma").try_cast("double").alias("frozen_gamma"))
     st = read_table(spark, root, "stations").select("station_id", "station")
     fam = classical.join(st, "station")
-    x = F.when(F.col("feature_group") == "full", F.col("full")).otherwise(F.col("pca"))
+    x = model_inputs()
     labelled = samples._labelled(spark, root).checkpoint(eager=True)
     train = samples.draw_train_samples(labelled).join(views.select("station_id", "ts", "full", "pca"), ["station_id", "ts"])
     test = samples.draw_fixed_eval_sets(labelled).filter("partition = 'test'").join(
@@ -181,7 +188,9 @@ def two_stage_benchmark(spark: SparkSession, root: str, replicates: int = 200) -
     for kind in ("logistic", "hinge"):
         sel = fam.filter(F.col("model_family").isin(*[f for f, v in FAMILY.items() if v[0] == kind]))
         tr = train.join(sel, "station_id").withColumn("_raw", x)
-        gamma = M.gamma_scale(tr, keys, "_raw")
+        # a frozen number holds for every refit; 'scale' follows the rows fitted on
+        gamma = M.gamma_scale(tr, keys, "_raw").join(sel.select("station_id", "model_id", "frozen_gamma"), ["station_id", "model_id"]).select(
+            *keys, F.coalesce("frozen_gamma", "gamma").alias("gamma"))
         tr = tr.join(gamma, keys).withColumn(
             "_f", F.when(F.col("model_family") == "svm_rbf", M.rbf_features(x, F.col("gamma"))).otherwise(x))
         cw = M.class_counts(tr, keys, "target").join(sel.select("station_id", "model_id", "class_weight", "c"),
