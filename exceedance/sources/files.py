@@ -1,4 +1,4 @@
-"""Feature and prediction stores, prediction-file scans and zipped delivery archives."""
+"""Versioned tables, prediction-file scans and zipped delivery archives."""
 
 from __future__ import annotations
 
@@ -15,13 +15,17 @@ from pyspark.sql import types as T
 from exceedance.session import ship_package
 from exceedance.sources import store
 
-PRED_RUN = ["model", "seed", "train_size"]
 PRED_NAME = r"^(.+)_(-?[0-9]+)_([0-9]+)\.csv$"
 PRED_FILE_SCHEMA = "station string, timestamp timestamp_ntz, y_true int, score double, y_pred int, threshold double, original_index bigint"
 
 
 # ---------------------------------------------------------------- versioned feature table
 
+def new_stamp() -> str:
+    """A name that sorts after those given earlier and is used once."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_versioned(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> str:
     """Write ``df`` as a new version under ``path`` and then add a pointer to it.
 
@@ -29,7 +33,7 @@ def write_versioned(spark: SparkSession, df: DataFrame, path: str, partition_by:
     complete, so a stop mid-write leaves the previous version the one readers see.
     Returns the version folder.
     """
-    stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    stamp = new_stamp()
     version = f"{path.rstrip('/')}/data/{stamp}"
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
     store.write_pointer(spark, f"{path.rstrip('/')}/current", version, stamp)
@@ -40,17 +44,7 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(store.latest_pointer(spark, f"{path.rstrip('/')}/current").strip())
 
 
-# ---------------------------------------------------------------- predictions store
-
-def write_prediction_runs(preds: DataFrame, path: str) -> None:
-    """Write prediction rows partitioned by run; only the runs present in ``preds`` are replaced."""
-    (preds.dropDuplicates().repartition(*PRED_RUN).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PRED_RUN).parquet(path))
-
-
-def read_prediction_runs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
+# ---------------------------------------------------------------- prediction files
 
 def read_prediction_files(spark: SparkSession, folder: str, train_size: int | None = None) -> DataFrame:
     """Rows of every ``{model}_{seed}_{train_size}.csv`` below ``folder``, run keys parsed from the name.

@@ -55,19 +55,19 @@ def clean_measures(placed: DataFrame) -> DataFrame:
     )
 
 
-def _tie_break(latest: bool) -> list[Column]:
+def _tie_break(latest: bool, prefer: list[Column]) -> list[Column]:
     order = F.desc_nulls_last if latest else F.asc_nulls_first
-    return [order("received_at")] + [order(c) for c in [*MEASURES, "wd"]]
+    return [order("received_at"), *prefer] + [order(c) for c in [*MEASURES, "wd"]]
 
 
-def pick_delivery(rows: DataFrame, latest: bool) -> DataFrame:
+def pick_delivery(rows: DataFrame, latest: bool, prefer: list[Column] = []) -> DataFrame:
     """One row per station-hour: the first (or latest) delivery by ``received_at``.
 
-    Exact repeats collapse. Remaining ties are broken on the measure values, so the
+    Exact repeats collapse. Remaining ties are broken by ``prefer``, then on the measure values, so the
     result is the same on every run and layout. The window is keyed by station and
     hour, so no task holds more than one key's handful of deliveries.
     """
-    w = Window.partitionBy(*KEY).orderBy(*_tie_break(latest))
+    w = Window.partitionBy(*KEY).orderBy(*_tie_break(latest, prefer))
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 

@@ -1,13 +1,8 @@
 """Sample registry: fixed evaluation sets and per-seed train samples, drawn once and reloaded.
 
-Layout under the registry folder::
-
-    eval/partition=<p>/             validation and test rows (seed and size null)
-    train/seed=<s>/train_size=<n>/  one folder per train run
-
-A run already present is read back, never redrawn; missing runs are drawn and
-written with dynamic partition overwrite, which replaces only the folders of the
-runs being written.
+Evaluation sets are partitioned by partition name (seed and size null), train rows by
+seed and size. A run already present is read back, never redrawn; missing runs are drawn
+and added in one commit, so a stop leaves either all of them or none.
 """
 
 from __future__ import annotations
@@ -19,6 +14,7 @@ from pyspark.sql import functions as F
 
 from exceedance.session import checkpoint_root
 from exceedance.sources import store
+from exceedance.sources.partition_log import PartitionLog
 
 EVAL_SCHEMA = "station_id bigint, ts timestamp_ntz, target int, partition string"
 TRAIN_SCHEMA = "station_id bigint, ts timestamp_ntz, target int, seed int, train_size int"
@@ -31,34 +27,21 @@ def default_location(spark: SparkSession, root: str) -> str:
 
 class SampleRegistry:
     def __init__(self, location: str):
-        self.location = location.rstrip("/")
-
-    @property
-    def _eval(self) -> str:
-        return f"{self.location}/eval"
-
-    @property
-    def _train(self) -> str:
-        return f"{self.location}/train"
+        self._eval = PartitionLog(f"{location.rstrip('/')}/eval", EVAL_SCHEMA, ["partition"])
+        self._train = PartitionLog(f"{location.rstrip('/')}/train", TRAIN_SCHEMA, ["seed", "train_size"])
 
     def eval_sets(self, draw: Callable[[], DataFrame]) -> DataFrame:
         """The stored evaluation sets; drawn and written only when none are stored."""
         spark = SparkSession.getActiveSession()
-        # Folders alone may be left by a write that was stopped.
-        if not store.exists(spark, f"{self._eval}/_SUCCESS"):
-            draw().select("station_id", "ts", "target", "partition").write.mode("overwrite").partitionBy(
-                "partition").parquet(self._eval)
-        return spark.read.schema(EVAL_SCHEMA).parquet(self._eval).select("station_id", "ts", "partition", "target")
+        if not self._eval.exists(spark):
+            self._eval.commit(draw())
+        return self._eval.read(spark).select("station_id", "ts", "partition", "target")
 
     def stored_runs(self) -> set[tuple[int, int]]:
         spark = SparkSession.getActiveSession()
-        runs = set()
-        for s in store.list_dirs(spark, self._train):
-            if s.startswith("seed="):
-                for n in store.list_dirs(spark, f"{self._train}/{s}"):
-                    if n.startswith("train_size="):
-                        runs.add((int(s[5:]), int(n[11:])))
-        return runs
+        if not self._train.exists(spark):
+            return set()
+        return {(r.seed, r.train_size) for r in self._train.partitions(spark).select("seed", "train_size").collect()}
 
     def train_samples(self, draw: Callable[[list[int], list[int]], DataFrame], seeds, sizes, force: bool = False) -> DataFrame:
         """Train samples for every seed and size; only runs not yet stored (or all, if forced) are drawn."""
@@ -70,19 +53,17 @@ class SampleRegistry:
             m_sizes = sorted({n for _, n in missing})
             drawn = draw(m_seeds, m_sizes)
             wanted = F.struct("seed", "train_size").isin(*[F.struct(F.lit(s), F.lit(n)) for s, n in missing])
-            (drawn.filter(wanted).select("station_id", "ts", "target", "seed", "train_size")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("seed", "train_size").parquet(self._train))
-        rows = spark.read.schema(TRAIN_SCHEMA).parquet(self._train)
+            self._train.commit(drawn.filter(wanted))
+        rows = self._train.read(spark)
         keep = F.col("seed").isin(*seeds) & F.col("train_size").isin(*sizes)
         return rows.filter(keep).select("station_id", "seed", "train_size", "ts", "target")
 
     def load(self) -> DataFrame:
         """Everything stored: evaluation rows with null seed and size, train rows as partition 'train'."""
         spark = SparkSession.getActiveSession()
-        ev = spark.read.schema(EVAL_SCHEMA).parquet(self._eval).select(
+        ev = self._eval.read(spark).select(
             "station_id", "partition", F.lit(None).cast("int").alias("seed"), F.lit(None).cast("int").alias("train_size"),
             "ts", "target")
-        tr = spark.read.schema(TRAIN_SCHEMA).parquet(self._train).select(
+        tr = self._train.read(spark).select(
             "station_id", F.lit("train").alias("partition"), "seed", "train_size", "ts", "target")
         return ev.unionByName(tr)

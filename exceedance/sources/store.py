@@ -15,20 +15,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds a finished write (a ``_SUCCESS`` marker or partition folders)."""
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-
 def fingerprint(*parts: str) -> str:
     """Short stable id of the given texts (used to key a store by its inputs)."""
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
@@ -46,7 +32,14 @@ def write_pointer(spark: SparkSession, folder: str, text: str, stamp: str) -> No
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode()))
     out.close()
-    fs.rename(tmp, final)
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not publish {final}")
+
+
+def has_pointer(spark: SparkSession, folder: str) -> bool:
+    """True when a finished write has published a pointer under ``folder``."""
+    p, fs = _fs(spark, folder)
+    return fs.exists(p) and any(not s.getPath().getName().startswith("_") for s in fs.listStatus(p))
 
 
 def latest_pointer(spark: SparkSession, folder: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from exceedance.plans import selection_sql, station_sql, stations, storage
 from exceedance.sources import files as FS
 from exceedance.sources import merge as G
+from exceedance.sources import predictions as PR
 from exceedance.tables import OBSERVATIONS_SCHEMA, STATIONS_SCHEMA
 from tests.oracle import assert_same, duck
 
@@ -72,10 +73,10 @@ def test_prediction_store_replaces_only_rewritten_runs(spark, tmp_dir):
     rows = [("s", T0 + dt.timedelta(hours=i), i % 2, 0.1 * i, i % 2, 0.5, m, 42, 200, i) for i in range(4) for m in ("a", "b")]
     path = os.path.join(tmp_dir, "preds")
     df = spark.createDataFrame(rows + rows[:1], schema)  # one exact repeat
-    FS.write_prediction_runs(df, path)
-    assert FS.read_prediction_runs(spark, path).count() == 8
-    FS.write_prediction_runs(df.filter("model = 'a' and original_index < 2"), path)
-    back = FS.read_prediction_runs(spark, path).groupBy("model").count().toPandas().set_index("model")["count"]
+    PR.write_prediction_runs(df, path)
+    assert PR.read_prediction_runs(spark, path).count() == 8
+    PR.write_prediction_runs(df.filter("model = 'a' and original_index < 2"), path)
+    back = PR.read_prediction_runs(spark, path).groupBy("model").count().toPandas().set_index("model")["count"]
     assert back["a"] == 2 and back["b"] == 4
 
 
