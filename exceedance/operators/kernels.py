@@ -11,8 +11,8 @@ Diagnostics that only need sums over pairs (mean, spread, class contrast,
 alignment, eigenvalues) are computed from per-group moments of ``phi`` (class sums
 and the Gram matrix ``G = Phi^T Phi``, at most 256 x 256), so they never build
 pairs. Only outputs that are pairs by definition (the similarity tables, exact
-percentiles, extremes and histograms) join samples pairwise; their size is set by
-the per-group sample design, not by the raw data.
+percentiles, extremes and histograms) join samples pairwise. Their join deals each group
+to a grid of row blocks, so one large group is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exceedance.functions.columns import safe_div
+from exceedance.operators.quantiles import exact_quantiles
 from exceedance.session import ship_package
 
 GROUP = ["study", "config_id", "seed"]
 MAPS = ("z", "zz")
 PAIRS = ("linear", "full")
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
+#: Rows of each side that one cell of the pair grid compares.
+BLOCK_ROWS = 1024
 
 
 def _z(i: str) -> str:
@@ -117,23 +120,38 @@ def _side(features: DataFrame, group: list[str], partition: Column, suffix: str)
     )
 
 
-def train_pairs(features: DataFrame, group=GROUP) -> DataFrame:
+def _grid_join(left: DataFrame, right: DataFrame, group: list[str], block_rows: int) -> DataFrame:
+    """All row pairs of ``left`` and ``right`` within each group, joined by cells of at most ``block_rows`` squared.
+
+    Rows fall into blocks by position. Each row is sent once to every block of the other
+    side, so no task receives more than a few cells, however large the group is.
+    """
+    blocks = F.ceil(F.count(F.lit(1)) / block_rows)
+    sizes = left.groupBy(*group).agg(blocks.alias("_rows")).join(right.groupBy(*group).agg(blocks.alias("_cols")), group)
+    block = lambda pos, n: F.pmod(F.coalesce(F.col(pos), F.lit(0)), F.col(n)).cast("long")
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    a = left.join(sizes, group).select(*left.columns, block("pos_i", "_rows").alias("_row"), each("_cols").alias("_col"))
+    b = right.join(sizes, group).select(*right.columns, each("_rows").alias("_row"), block("pos_j", "_cols").alias("_col"))
+    return a.join(b, [*group, "_row", "_col"])
+
+
+def train_pairs(features: DataFrame, group=GROUP, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Every train pair i < j within a group with ``k = phi_i . phi_j`` and both targets."""
     group = list(group)
     train = F.col("partition") == "train"
     a = _side(features, group, train, "i").drop("partition")
     b = _side(features, group, train, "j")
-    j = a.join(b, group).filter(F.col("pos_i") < F.col("pos_j"))
+    j = _grid_join(a, b, group, block_rows).filter(F.col("pos_i") < F.col("pos_j"))
     return j.select(*group, F.col("pos_i").alias("i"), F.col("pos_j").alias("j"), "target_i", "target_j",
                     dot("phi_i", "phi_j").alias("k"))
 
 
-def cross_pairs(features: DataFrame, group=GROUP) -> DataFrame:
+def cross_pairs(features: DataFrame, group=GROUP, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Similarity of each validation and test sample (i) to each train sample (j) of its group."""
     group = list(group)
     ev = _side(features, group, F.col("partition").isin("validation", "test"), "i")
     tr = _side(features, group, F.col("partition") == "train", "j")
-    j = ev.join(tr, group)
+    j = _grid_join(ev, tr, group, block_rows)
     return j.select(*group, "partition", F.col("pos_i").alias("i"), F.col("pos_j").alias("j"),
                     dot("phi_i", "phi_j").alias("k"))
 
@@ -142,18 +160,17 @@ def offdiag_stats(pairs: DataFrame, group=GROUP) -> DataFrame:
     """Distribution of k over ordered train pairs i != j (each i < j pair counted twice).
 
     Percentiles interpolate linearly at q (N - 1) over the N ordered values, which
-    is what a frequency of 2 per unordered pair gives.
+    is what a frequency of 2 per unordered pair gives. ``pairs`` is read three times.
     """
     group = list(group)
-    two = F.lit(2)
     aggs = [
         F.avg("k").alias("mean"),
         F.stddev_pop("k").alias("std"),
         F.min("k").alias("min"),
         F.max("k").alias("max"),
-        *[F.percentile(F.col("k"), q, two).alias(f"p{int(round(q * 100))}") for q in QUANTILES],
     ]
-    return pairs.groupBy(*group).agg(*aggs).withColumn(
+    shares = {f"p{int(round(q * 100))}": q for q in QUANTILES}
+    return pairs.groupBy(*group).agg(*aggs).join(exact_quantiles(pairs, group, "k", shares, copies=2), group).withColumn(
         "cv", F.when(F.col("mean") != 0, safe_div(F.col("std"), F.col("mean")))
     )
 

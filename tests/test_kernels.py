@@ -120,3 +120,19 @@ def test_pair_tables_histogram_and_quantiles(spark, sf001, expected):
         lo, hi = np.searchsorted(off, r.value, "left"), np.searchsorted(off, r.value, "right") - 1
         target = r.q * (n - 1)
         assert lo - max(1, 0.001 * n) <= target <= hi + max(1, 0.001 * n)
+
+
+def test_large_groups_are_compared_in_blocks(spark):
+    """Small blocks, positions with gaps and repeats, and uneven groups give the pairs of a plain join."""
+    rng = np.random.default_rng(5)
+    rows = [(g, p, int(pos), int(pos) % 2, rng.random(3).tolist()) for g, n in (("a", 23), ("b", 1), ("c", 8))
+            for p, m in (("train", n), ("test", n // 2), ("validation", 3)) for pos in rng.integers(-5, 60, m)]
+    frame = spark.createDataFrame(rows, "g string, partition string, position int, target int, phi array<double>")
+    key = lambda r: (r[0], r[1], r[2], round(r[3], 9))
+    train = sorted(key((g, i, j, np.dot(u, v))) for g, p, i, _, u in rows for h, q, j, _, v in rows
+                   if g == h and p == q == "train" and i < j)
+    cross = sorted(key((g, i, j, np.dot(u, v))) for g, p, i, _, u in rows for h, q, j, _, v in rows
+                   if g == h and p != "train" and q == "train")
+    for block_rows in (4, 1024):
+        assert sorted(map(key, K.train_pairs(frame, ["g"], block_rows).select("g", "i", "j", "k").collect())) == train
+        assert sorted(map(key, K.cross_pairs(frame, ["g"], block_rows).select("g", "i", "j", "k").collect())) == cross
