@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from exceedance.operators import candidates as CD
 from exceedance.operators import compare as C
+from exceedance.operators import kernels as K
 from exceedance.operators import metrics as MT
 from exceedance.operators import models as M
 from exceedance.operators import selection as SL
+from exceedance.operators import transforms as X
 from exceedance.plans import representations, samples, stations
 from exceedance.session import checkpoint_root
 from exceedance.tables import read_table
@@ -154,36 +156,72 @@ def multi_task_benchmark(spark: SparkSession, root: str, seeds=(42, 7, 13), trai
 
 # ---------------------------------------------------------------- two-stage benchmark
 
-FAMILY = {"logistic": ("logistic", "raw"), "svm_linear": ("hinge", "raw"), "svm_rbf": ("hinge", "rbf")}
+FAMILY = {"logistic": ("logistic", "raw"), "svm_linear": ("hinge", "raw"), "svm_rbf": ("hinge", "rbf"), "fidelity": ("hinge", "phi")}
+VIEWS = ["full", "pca", "angular", "quantile_angles"]
 
 
 def model_inputs() -> F.Column:
-    """The view that a model's feature group names: all statistics, or the first 2 or 4 components."""
-    group = F.col("feature_group")
-    return F.when(group == "full", F.col("full")).when(group == "pca2", F.slice("pca", 1, 2)).when(group == "pca4", F.col("pca"))
+    """The view that a model's settings name: all statistics, or the first 2 or 4 components.
+
+    Kernel models take the components as angles, scaled by range or by quantiles.
+    """
+    group, scaler = F.col("feature_group"), F.coalesce("angular_scaler", F.lit("minmax_pi"))
+    angles = F.when(scaler == "minmax_pi", F.col("angular")).when(scaler == "quantile_pi", F.col("quantile_angles")).otherwise(
+        F.raise_error(F.concat(F.lit("unknown angular scaler "), scaler)))
+    parts = F.when(F.col("model_family") == "fidelity", angles).otherwise(F.col("pca"))
+    return F.when(group == "full", F.col("full")).when(group == "pca2", F.slice(parts, 1, 2)).when(group == "pca4", parts)
+
+
+def input_views(rows: DataFrame) -> DataFrame:
+    """All inputs of the benchmark's models for the same rows, fitted on train rows."""
+    views = representations.paired_views(rows, k=4)
+    names = [f"_c{i}" for i in range(4)]
+    return X.quantile_scale(X.array_to_columns(views, "pca", names), representations.KEY, names, "quantile_angles").drop(*names)
+
+
+def kernel_vectors(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``phi`` of every row under each kernel model of its station: station_id, ts, model_id, phi.
+
+    Settings that a model lacks are those of the kernel jobs: the ZZ map, two repetitions,
+    neighbour pairs. One pass runs per distinct setting, of which there are a handful.
+    """
+    spark = rows.sparkSession
+    setting = [F.coalesce("feature_map", F.lit("zz")).alias("_map"), F.coalesce(F.col("reps").cast("int"), F.lit(2)).alias("_reps"),
+               F.coalesce("entanglement", F.lit("linear")).alias("_pairs")]
+    kernel = models.filter(F.col("model_family") == "fidelity").select("*", *setting)
+    out = spark.createDataFrame([], "station_id bigint, ts timestamp_ntz, model_id string, phi array<double>")
+    for s in kernel.select("_map", "_reps", "_pairs").distinct().collect():
+        same = kernel.filter((F.col("_map") == s[0]) & (F.col("_reps") == s[1]) & (F.col("_pairs") == s[2]))
+        inputs = rows.join(same, "station_id").select("station_id", "ts", "model_id", model_inputs().alias("_x"))
+        out = out.unionByName(K.fidelity_features(inputs, "_x", *s).drop("_x"))
+    return out
 
 
 def two_stage_benchmark(spark: SparkSession, root: str, replicates: int = 1000) -> DataFrame:
     """Frozen validation settings refitted per station, seed and train size, scored on the fixed test set,
-    each model compared with the prior and logistic baselines by a block bootstrap of AP."""
+    each model, classical or kernel, compared with the prior and logistic baselines by a block bootstrap of AP."""
     frozen = SL.freeze_selection(read_table(spark, root, "selection_runs"))
     checkpoint_root(spark)
     # the feature pipeline is a deep plan; cutting it once keeps every later fit's plan small
-    views = representations.paired_views(representations._rows(spark, root), k=4).checkpoint(eager=True)
-    classical = frozen.filter(F.col("model_family").isin(*FAMILY)).select(
+    views = input_views(representations._rows(spark, root)).select("station_id", "ts", *VIEWS).checkpoint(eager=True)
+    settled = frozen.filter(F.col("model_family").isin(*FAMILY)).select(
         F.col("study").alias("station"), "model_id", "model_family", "feature_group", "c", "class_weight", "threshold",
-        F.col("gamma").try_cast("double").alias("frozen_gamma"))
+        F.col("gamma").try_cast("double").alias("frozen_gamma"), "angular_scaler", "feature_map", "reps", "entanglement")
     st = read_table(spark, root, "stations").select("station_id", "station")
-    fam = classical.join(st, "station")
+    fam = settled.join(st, "station").checkpoint(eager=True)
     x = model_inputs()
     labelled = samples._labelled(spark, root).checkpoint(eager=True)
-    train = samples.draw_train_samples(labelled).join(views.select("station_id", "ts", "full", "pca"), ["station_id", "ts"])
-    test = samples.draw_fixed_eval_sets(labelled).filter("partition = 'test'").join(
-        views.select("station_id", "ts", "full", "pca"), ["station_id", "ts"])
+    train = samples.draw_train_samples(labelled).join(views, ["station_id", "ts"])
+    test = samples.draw_fixed_eval_sets(labelled).filter("partition = 'test'").join(views, ["station_id", "ts"])
     train, test = train.checkpoint(eager=True), test.checkpoint(eager=True)
     keys = ["station_id", "seed", "train_size", "model_id"]
     if fam.isEmpty():
         return spark.createDataFrame([], "station_id bigint, train_size int, model_id string, ap_mean double, ap_std double")
+    # an hour drawn for several seeds and sizes has one vector per model
+    drawn = train.select("station_id", "ts", *VIEWS).unionByName(test.select("station_id", "ts", *VIEWS)).dropDuplicates(["station_id", "ts"])
+    phi = kernel_vectors(drawn, fam).checkpoint(eager=True)
+    fitted_on = F.when(F.col("model_family") == "svm_rbf", M.rbf_features(x, F.col("gamma"))).when(
+        F.col("model_family") == "fidelity", F.col("phi")).otherwise(x)
     out = []
     for kind in ("logistic", "hinge"):
         sel = fam.filter(F.col("model_family").isin(*[f for f, v in FAMILY.items() if v[0] == kind]))
@@ -191,8 +229,7 @@ def two_stage_benchmark(spark: SparkSession, root: str, replicates: int = 1000)
         # a frozen number holds for every refit; 'scale' follows the rows fitted on
         gamma = M.gamma_scale(tr, keys, "_raw").join(sel.select("station_id", "model_id", "frozen_gamma"), ["station_id", "model_id"]).select(
             *keys, F.coalesce("frozen_gamma", "gamma").alias("gamma"))
-        tr = tr.join(gamma, keys).withColumn(
-            "_f", F.when(F.col("model_family") == "svm_rbf", M.rbf_features(x, F.col("gamma"))).otherwise(x))
+        tr = tr.join(gamma, keys).join(phi, ["station_id", "ts", "model_id"], "left").withColumn("_f", fitted_on)
         cw = M.class_counts(tr, keys, "target").join(sel.select("station_id", "model_id", "class_weight", "c"),
                                                         ["station_id", "model_id"])
         n = F.sum("rows").over(Window.partitionBy(*keys))
@@ -203,8 +240,8 @@ def two_stage_benchmark(spark: SparkSession, root: str, replicates: int = 1000)
             *keys, F.col("_f").alias("_x"), F.when(F.col("target") == 1, 1.0).otherwise(-1.0).alias("_y"), "_s")
         params = M.fit_linear(rows, keys, kind)
         runs = train.select("station_id", "seed", "train_size").distinct()
-        ev = test.join(runs, "station_id").join(sel, "station_id").join(gamma, keys).withColumn(
-            "_f", F.when(F.col("model_family") == "svm_rbf", M.rbf_features(x, F.col("gamma"))).otherwise(x))
+        ev = test.join(runs, "station_id").join(sel, "station_id").join(gamma, keys).join(
+            phi, ["station_id", "ts", "model_id"], "left").withColumn("_f", fitted_on)
         scored = ev.join(params, keys).withColumn("score", M.linear_score(F.col("_f"), F.col("theta")))
         if kind == "logistic":
             scored = scored.withColumn("score", 1.0 / (1.0 + F.exp(-F.col("score"))))

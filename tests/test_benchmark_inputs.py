@@ -1,9 +1,52 @@
-"""What each model of the two-stage benchmark is fitted on."""
+"""What each model of the two-stage benchmark is fitted on, and that every frozen model is compared."""
 
-from exceedance.plans.benchmarks import model_inputs
+import datetime as dt
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-def test_inputs_follow_the_feature_group(spark):
-    full, pca = [float(i) for i in range(8)], [1.0, 2.0, 3.0, 4.0]
-    rows = spark.createDataFrame([(g, full, pca) for g in ("full", "pca2", "pca4")], "feature_group string, full array<double>, pca array<double>")
-    assert {r[0]: r[1] for r in rows.select("feature_group", model_inputs()).collect()} == {"full": full, "pca2": pca[:2], "pca4": pca}
+from exceedance.plans import benchmarks as B
+from tests.test_kernels import state
+
+VIEWS = "full array<double>, pca array<double>, angular array<double>, quantile_angles array<double>"
+MODELS = "station_id long, model_id string, model_family string, feature_group string, angular_scaler string, feature_map string, reps int, entanglement string"
+FULL, PCA, RANGED, RANKED = [float(i) for i in range(8)], [1.0, 2.0, 3.0, 4.0], [0.1, 0.2, 0.3, 0.4], [1.1, 1.2, 1.3, 1.4]
+
+
+def test_inputs_follow_the_settings(spark):
+    want = {("logistic", "full", None): FULL, ("svm_rbf", "pca2", None): PCA[:2], ("svm_linear", "pca4", None): PCA,
+            ("fidelity", "pca2", "minmax_pi"): RANGED[:2], ("fidelity", "pca4", None): RANGED, ("fidelity", "pca2", "quantile_pi"): RANKED[:2]}
+    rows = spark.createDataFrame([(*k, FULL, PCA, RANGED, RANKED) for k in want],
+                                 f"model_family string, feature_group string, angular_scaler string, {VIEWS}")
+    got = rows.select("model_family", "feature_group", "angular_scaler", B.model_inputs()).collect()
+    assert {tuple(r[:3]): r[3] for r in got} == want
+    with pytest.raises(Exception, match="unknown angular scaler other"):
+        rows.where("angular_scaler = 'quantile_pi'").withColumn("angular_scaler", F.lit("other")).select(B.model_inputs()).collect()
+
+
+def test_kernel_vectors_follow_the_frozen_map(spark):
+    t = [dt.datetime(2024, 1, d) for d in (1, 2)]
+    rows = spark.createDataFrame([(1, t[0], FULL, PCA, RANGED, RANKED), (1, t[1], FULL, PCA, RANKED, RANGED)],
+                                 f"station_id long, ts timestamp_ntz, {VIEWS}")
+    models = [(1, "a", "fidelity", "pca2", "minmax_pi", "z", 1, None), (1, "b", "fidelity", "pca4", "minmax_pi", "zz", 1, "full"),
+              (1, "c", "fidelity", "pca2", "quantile_pi", None, None, None), (1, "d", "logistic", "full", None, None, None, None)]
+    phi = {(r.model_id, r.ts): np.array(r.phi) for r in B.kernel_vectors(rows, spark.createDataFrame(models, MODELS)).collect()}
+    assert len(phi) == 6
+    for model, width, setting in (("a", 2, ("z", 1, "linear")), ("b", 4, ("zz", 1, "full")), ("c", 2, ("zz", 2, "linear"))):
+        overlap = abs(np.vdot(state(RANGED[:width], *setting), state(RANKED[:width], *setting))) ** 2
+        assert phi[model, t[0]] @ phi[model, t[1]] == pytest.approx(overlap, abs=1e-12)
+
+
+def test_every_frozen_model_is_refitted_and_compared(spark, sf001):
+    got = B.two_stage_benchmark(spark, sf001, replicates=20).toPandas()
+    frozen = {r[0] for r in spark.read.parquet(f"{sf001}/selection_runs.parquet").select("model_id").distinct().collect()}
+    assert set(got.model_id) == frozen | {"prior"} and any(m.startswith("fidelity") for m in frozen)
+    assert set(got.seeds) == {5} and set(got.train_size) == {200, 500}
+    kernel = got[got.model_id.str.startswith("fidelity")]
+    assert set(kernel.baseline) == {"prior", "logistic_full"} and kernel.verdict.notna().all()
+    assert kernel.ap_mean.between(0, 1).all()
+    assert kernel.ap_mean.nunique() >= kernel.model_id.nunique() > 1  # each setting has its own kernel
+    # one score for all rows ranks nothing, so its AP is the same for every seed
+    prior = got[(got.model_id == "prior") & got.ap_mean.notna()]  # a station without test positives has no AP
+    assert len(prior) and (prior.ap_std.abs() < 1e-12).all()
