@@ -15,6 +15,12 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when there is a file or folder at ``path``; a stopped write may have left it."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def fingerprint(*parts: str) -> str:
     """Short stable id of the given texts (used to key a store by its inputs)."""
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]
