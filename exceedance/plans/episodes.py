@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from exceedance.operators import episodes as E
 from exceedance.operators.metrics import distinct_predictions
 from exceedance.plans import stations
+from exceedance.sources.store import stored
 from exceedance.tables import read_table
 
 
@@ -22,4 +23,4 @@ def city_episodes(spark: SparkSession, root: str) -> DataFrame:
     clean = stations.ingest_observations(spark, root).where("pm25 is not null").select("station_id", "ts", "pm25")
     places = read_table(spark, root, "stations").select("station_id", "city_id")
     readings = clean.join(thresholds.join(places, "station_id"), "station_id")
-    return E.city_episodes(readings.withColumn("extreme", F.col("pm25") >= F.col("threshold")))
+    return E.city_episodes(stored(readings.withColumn("extreme", F.col("pm25") >= F.col("threshold")), "city-readings"))
