@@ -27,3 +27,9 @@ def test_purge_leaves_no_leak(spark, sf001):
     audit = stations.split_audit(spark, sf001).collect()
     assert audit
     assert not any(r["leak"] for r in audit)
+
+
+def test_rolling_statistics_read_a_frame_twice(spark, sf001):
+    """Once for its values and once for their variance, for each of the two measures."""
+    plan = stations.rolling_stats(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("specifiedwindowframe(RowFrame, -23") == 4
