@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from exceedance.operators import kernels as K
@@ -136,3 +137,14 @@ def test_large_groups_are_compared_in_blocks(spark):
     for block_rows in (4, 1024):
         assert sorted(map(key, K.train_pairs(frame, ["g"], block_rows).select("g", "i", "j", "k").collect())) == train
         assert sorted(map(key, K.cross_pairs(frame, ["g"], block_rows).select("g", "i", "j", "k").collect())) == cross
+
+
+def test_sums_of_many_groups_do_not_pile_up_in_a_task():
+    """Sorted rows of 40 groups, cut into batches inside a group: a few groups are held at a time and none is split."""
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"study": np.repeat(np.arange(40), 7), "phi": list(rng.random((280, 16)))})
+    room = 3 * 16 * 16 * 8
+    frames = list(K.partial_moments(["study"], room)(rows[i : i + 50] for i in range(0, 280, 50)))
+    assert max(map(len, frames)) == 3
+    out = pd.concat(frames)
+    assert out["study"].tolist() == list(range(40)) and (out["n"] == 7).all()
