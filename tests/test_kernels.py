@@ -148,3 +148,10 @@ def test_sums_of_many_groups_do_not_pile_up_in_a_task():
     assert max(map(len, frames)) == 3
     out = pd.concat(frames)
     assert out["study"].tolist() == list(range(40)) and (out["n"] == 7).all()
+
+
+def test_gram_matrices_reach_python_one_by_one(spark):
+    grams = spark.createDataFrame([(i, 2, [1.0, 0.0, 0.0, 1.0]) for i in range(5)], "study long, n long, g array<double>")
+    ranks = K.effective_rank(grams, ["study"])
+    assert "FlatMapGroupsInPandas" in ranks._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.study: r.effective_rank for r in ranks.collect()} == pytest.approx({i: 2.0 for i in range(5)})
