@@ -155,3 +155,9 @@ def test_gram_matrices_reach_python_one_by_one(spark):
     ranks = K.effective_rank(grams, ["study"])
     assert "FlatMapGroupsInPandas" in ranks._jdf.queryExecution().optimizedPlan().toString()
     assert {r.study: r.effective_rank for r in ranks.collect()} == pytest.approx({i: 2.0 for i in range(5)})
+
+
+def test_diagnostics_read_finished_sums(spark, sf001):
+    """The feature vectors are computed and summed once, not again for each statistic."""
+    plan = J.kernel_diagnostics(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" not in plan
