@@ -107,6 +107,12 @@ def test_knn_matches_brute_force(spark, d):
         assert got[sid] == pytest.approx(want, abs=1e-9)
 
 
+def test_knn_searches_the_cells_once(spark):
+    tdf = spark.createDataFrame([("a", i, [float(i), float(i % 3)], i % 2) for i in range(30)], "g string, sample_id long, x array<double>, target int")
+    plan = M.knn_scores(tdf, tdf, KEYS, "x", "target", "sample_id", 5)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan
+
+
 def test_poly_features_reproduce_the_kernel(spark):
     xs = [[0.3, 1.2], [2.0, -0.5], [0.1, 0.2, 0.3, 3.0], [1.0, 2.0, -3.0, 0.5]]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "id long, x array<double>")
