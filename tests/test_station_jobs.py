@@ -30,6 +30,7 @@ def test_purge_leaves_no_leak(spark, sf001):
 
 
 def test_rolling_statistics_read_a_frame_twice(spark, sf001):
-    """Once for its values and once for their variance, for each of the two measures."""
+    """Not by window functions, which build each frame anew: a station's series is handed over once for both measures."""
     plan = stations.rolling_stats(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("specifiedwindowframe(RowFrame, -23") == 4
+    assert plan.count("specifiedwindowframe(RowFrame, -23") == 0
+    assert plan.count("FlatMapGroupsInArrow") == 1
