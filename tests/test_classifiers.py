@@ -113,6 +113,13 @@ def test_knn_searches_the_cells_once(spark):
     assert "explode" not in plan
 
 
+def test_similarities_are_made_once(spark, sf001):
+    from exceedance.plans import classifiers
+
+    plan = classifiers.similarity_svm(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_lphi" not in plan
+
+
 def test_poly_features_reproduce_the_kernel(spark):
     xs = [[0.3, 1.2], [2.0, -0.5], [0.1, 0.2, 0.3, 3.0], [1.0, 2.0, -3.0, 0.5]]
     df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "id long, x array<double>")
